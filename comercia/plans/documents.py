@@ -518,3 +518,43 @@ def renumber_lines_job(spark, root: str) -> DataFrame:
     store_doc, sale_doc = _docs(spark, root)
     cat = normalize_catalog(store_doc)
     return renumber_lines(unnest_sale_lines(rank_sale_docs(sale_doc)), cat.products)
+
+
+# ------------------------------------------- reference SQL (DuckDB, for tests)
+
+# Monthly document count and revenue from sale documents.
+DOCUMENT_MONTHLY_SALES_SQL = """
+WITH t AS (
+  SELECT CASE WHEN json_type(try_cast(timestamp AS JSON), '$."$date"') = 'VARCHAR'
+              THEN replace(json_extract_string(timestamp, '$."$date"'), 'Z', '')
+              ELSE timestamp END AS v, total_amount
+  FROM sale_doc
+)
+SELECT strftime(try_cast(replace(v, 'T', ' ') AS TIMESTAMP), '%Y-%m') AS month, count(*) AS sale_count,
+       CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue
+FROM t GROUP BY 1
+"""
+
+# Gap-free sale ids in collection order.
+ASSIGN_DENSE_IDS_SQL = """
+SELECT doc_ord, row_number() OVER (ORDER BY doc_ord) AS sale_id FROM sale_doc
+"""
+
+# Store name to the id of its last document.
+LAST_SEEN_STORE_LOOKUP_SQL = """
+WITH s AS (SELECT store_name, row_number() OVER (ORDER BY doc_ord) AS store_id FROM store_doc)
+SELECT store_name, CAST(max(store_id) AS INT) AS store_id FROM s
+WHERE store_name IS NOT NULL GROUP BY store_name
+"""
+
+# Customers keyed by exact email; names from the first document.
+FIRST_SEEN_CUSTOMERS_SQL = """
+WITH c AS (
+  SELECT customer.email AS email, customer.first_name AS first_name,
+         customer.last_name AS last_name, doc_ord,
+         row_number() OVER (PARTITION BY customer.email ORDER BY doc_ord) AS k
+  FROM sale_doc WHERE customer.email IS NOT NULL
+)
+SELECT CAST(row_number() OVER (ORDER BY doc_ord) AS INT) AS customer_id, first_name, last_name, email
+FROM c WHERE k = 1
+"""
