@@ -7,7 +7,7 @@ exactly the rows the Spark job returns. The test suite compares the two.
 
 from __future__ import annotations
 
-from comercia.plans import documents, nesting, reports
+from comercia.plans import documents, graph, nesting, recommend, reports
 
 ORACLE_SQL: dict[str, str] = {
     "monthly_sales": reports.MONTHLY_SALES_SQL,
@@ -27,4 +27,8 @@ ORACLE_SQL: dict[str, str] = {
     "assign_dense_ids": documents.ASSIGN_DENSE_IDS_SQL,
     "last_seen_store_lookup": documents.LAST_SEEN_STORE_LOOKUP_SQL,
     "first_seen_customers": documents.FIRST_SEEN_CUSTOMERS_SQL,
+    "purchase_graph": graph.PURCHASE_GRAPH_SQL,
+    "customer_category_reach": graph.CUSTOMER_CATEGORY_REACH_SQL,
+    "k_hop": graph.K_HOP_SQL,
+    "recommend_products": recommend.RECOMMEND_PRODUCTS_SQL,
 }
