@@ -323,6 +323,7 @@ class Normalized:
     saleline: DataFrame
     dropped_lines: DataFrame
     unresolved: DataFrame
+    unreadable_times: DataFrame
 
     def tables(self) -> dict[str, DataFrame]:
         """The eight tables in parent-first order."""
@@ -392,6 +393,9 @@ def normalize_documents(store_doc: DataFrame, sale_doc: DataFrame) -> Normalized
         saleline=resolve_line_products(lines, cat.products),
         dropped_lines=dropped_lines(lines, cat.products),
         unresolved=unresolved_sales(ranked_sales, cat.store_lookup, cat.employee_lookup),
+        unreadable_times=ranked_sales.where(
+            F.col("timestamp").isNotNull() & parse_mixed_timestamp(F.col("timestamp")).isNull()
+        ).select("sale_id", "timestamp"),
     )
 
 

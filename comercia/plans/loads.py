@@ -22,6 +22,7 @@ from comercia.schema import (
     RELATIONAL,
     RELATIONAL_ORDER,
     TEXT_LIMITS,
+    sales_by_month_schema,
 )
 from comercia.session import new_namespace, new_run_dir
 from comercia.sources import exports
@@ -89,6 +90,7 @@ def validate_normalized(norm: Normalized) -> dict[str, DataFrame]:
     tables = norm.tables()
     return {
         "unresolved sales": norm.unresolved,
+        "unreadable sale times": norm.unreadable_times,
         "primary keys": keys.check_primary_keys(tables, NORMALIZED_KEYS),
         "column limits": keys.check_column_types(
             tables, NORMALIZED_KEYS, NORMALIZED_TEXT_LIMITS, NORMALIZED_DECIMAL_LIMITS
@@ -205,7 +207,7 @@ def layout_sales_by_month_job(spark, root: str) -> DataFrame:
     """Sale headers stored one folder per month, read back."""
     path = f"{new_run_dir(spark, 'sales-by-month')}/sale_header"
     L.layout_by_month(read_table(spark, root, "sale_header"), path)
-    schema = RELATIONAL["sale_header"].add("sale_month", "string")
+    schema = sales_by_month_schema()
     return spark.read.schema(schema).parquet(path)
 
 

@@ -146,3 +146,8 @@ SALE_DOC_JSON = T.StructType([f for f in SALE_DOC.fields if f.name != "doc_ord"]
 STORE_DOC_JSON = T.StructType([f for f in STORE_DOC.fields if f.name != "doc_ord"])
 
 ALL_TABLES: dict[str, T.StructType] = {**RELATIONAL, **DOCUMENTS}
+
+
+def sales_by_month_schema() -> T.StructType:
+    """Sale headers plus their 'YYYY-MM' month partition column (a new schema object)."""
+    return T.StructType(list(RELATIONAL["sale_header"].fields) + [T.StructField("sale_month", STR, True)])
