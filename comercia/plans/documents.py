@@ -341,7 +341,10 @@ class Normalized:
 
 @dataclass
 class Catalog:
-    """Catalog side of the route: stores, staff, categories, products, stock."""
+    """Catalog side of the route: stores, staff, categories, products, stock.
+
+    Its size is that of the store collection, which does not grow with sales.
+    """
 
     ranked_stores: DataFrame
     items: DataFrame
@@ -353,6 +356,10 @@ class Catalog:
     store_lookup: DataFrame
     employee_lookup: DataFrame
 
+    def cached(self) -> Catalog:
+        """The same catalog with its small tables kept in memory for reuse."""
+        return Catalog(**{k: v.cache() for k, v in self.__dict__.items()})
+
 
 def normalize_catalog(store_doc: DataFrame) -> Catalog:
     """Normalize the store documents."""
@@ -375,10 +382,8 @@ def normalize_catalog(store_doc: DataFrame) -> Catalog:
     )
 
 
-def normalize_documents(store_doc: DataFrame, sale_doc: DataFrame) -> Normalized:
-    """The whole route from the two collections to the eight tables (lazy)."""
-    cat = normalize_catalog(store_doc)
-    ranked_sales = rank_sale_docs(sale_doc)
+def normalize_sales(cat: Catalog, ranked_sales: DataFrame) -> Normalized:
+    """The sale side of the route over ranked sale documents and a normalized catalog."""
     customers = first_seen_customers(ranked_sales)
     headers = extract_sale_headers(ranked_sales)
     lines = unnest_sale_lines(ranked_sales)
@@ -399,6 +404,11 @@ def normalize_documents(store_doc: DataFrame, sale_doc: DataFrame) -> Normalized
     )
 
 
+def normalize_documents(store_doc: DataFrame, sale_doc: DataFrame) -> Normalized:
+    """The whole route from the two collections to the eight tables (lazy)."""
+    return normalize_sales(normalize_catalog(store_doc), rank_sale_docs(sale_doc))
+
+
 # ------------------------------------------------------ jobs over a data folder
 # Each job reads the collections of ``root`` and returns the result DataFrame.
 

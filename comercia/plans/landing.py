@@ -70,7 +70,8 @@ def once_per_location(landed: DataFrame) -> DataFrame:
 def classify_landed(landed: DataFrame) -> DataFrame:
     """Add ``shape`` (shape reasons), ``problems`` (all reasons) and parsed fields.
 
-    The input must already hold one row per (file_name, line_no).
+    Classification is per row; de-duplicate by (file_name, line_no) before or
+    after it (``once_per_location``).
     """
     value = F.col("value")
     v = F.try_parse_json(value)
@@ -166,8 +167,12 @@ def classify_landed(landed: DataFrame) -> DataFrame:
 
 
 def check_doc_shape(landed: DataFrame) -> DataFrame:
-    """One row per (landed line, shape reason)."""
-    checked = classify_landed(once_per_location(landed))
+    """One row per (landed line, shape reason).
+
+    Lines are classified before the de-duplicating shuffle, so the reasons reach
+    ``explode`` as a stored column rather than as an expression it re-evaluates.
+    """
+    checked = once_per_location(classify_landed(landed).select("file_name", "line_no", "shape"))
     return checked.select("file_name", "line_no", F.explode("shape").alias("reason"))
 
 
@@ -200,7 +205,7 @@ def ingest_sale_doc_text(landed: DataFrame, out_dir: str) -> DataFrame:
     ``{out_dir}/quarantine`` (file_name, line_no, arrived_at, reason, value), then
     returns the accepted flat rows read back from the written documents.
     """
-    classified = classify_landed(once_per_location(landed))
+    classified = once_per_location(classify_landed(landed))
     spark = landed.sparkSession
     staged = f"{out_dir}/classified"
     classified.write.mode("errorifexists").parquet(staged)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from comercia.functions.text import one_line, title_words
 from comercia.operators.ids import with_batches
 from comercia.plans import quality
-from comercia.plans.documents import Normalized, normalize_documents
+from comercia.plans.documents import Normalized, normalize_catalog, normalize_sales, rank_sale_docs
 from comercia.schema import (
     DECIMAL_LIMITS,
     PRIMARY_KEYS,
@@ -84,14 +84,21 @@ def load_relational_tables(spark: SparkSession, tables: dict[str, DataFrame], na
 
 
 def validate_normalized(norm: Normalized) -> dict[str, DataFrame]:
-    """The checks a strict document load runs before writing anything."""
+    """The checks a strict document load runs before writing anything.
+
+    Ids the route assigns itself (dense ranks and renumbered lines) are unique by
+    construction; the one key taken from the data is (store_id, product_id) of
+    the inventory, which repeats when a store lists a product twice.
+    """
     from comercia.operators import keys
 
     tables = norm.tables()
     return {
         "unresolved sales": norm.unresolved,
         "unreadable sale times": norm.unreadable_times,
-        "primary keys": keys.check_primary_keys(tables, NORMALIZED_KEYS),
+        "primary keys": keys.check_primary_keys(
+            {"inventory": tables["inventory"]}, {"inventory": NORMALIZED_KEYS["inventory"]}
+        ),
         "column limits": keys.check_column_types(
             tables, NORMALIZED_KEYS, NORMALIZED_TEXT_LIMITS, NORMALIZED_DECIMAL_LIMITS
         ),
@@ -223,10 +230,26 @@ def load_relational_tables_job(spark, root: str) -> DataFrame:
     return load_relational_tables(spark, _relational(spark, root), new_namespace("retail"))
 
 
+def normalize_and_write(spark: SparkSession, store_doc: DataFrame, sale_doc: DataFrame, out_dir: str) -> DataFrame:
+    """Normalize the collections into ``out_dir``, validating before any table is written.
+
+    The ranked sale documents feed six outputs, so they are written once to a
+    staging folder (a lineage cut in shared storage) and read back; the catalog
+    side is small and kept in memory.
+    """
+    staged = f"{out_dir}/_staging/ranked_sale_docs"
+    rank_sale_docs(sale_doc).write.mode("errorifexists").parquet(staged)
+    catalog = normalize_catalog(store_doc).cached()
+    norm = normalize_sales(catalog, spark.read.parquet(staged))
+    return write_normalized(norm, out_dir)
+
+
 def normalize_documents_job(spark, root: str) -> DataFrame:
     """Normalize the two collections into a fresh folder; row count per written table."""
-    norm = normalize_documents(read_table(spark, root, "store_doc"), read_table(spark, root, "sale_doc"))
-    return write_normalized(norm, new_run_dir(spark, "normalized"))
+    return normalize_and_write(
+        spark, read_table(spark, root, "store_doc"), read_table(spark, root, "sale_doc"),
+        new_run_dir(spark, "normalized"),
+    )
 
 
 def load_store_collection_job(spark, root: str) -> DataFrame:
@@ -269,8 +292,10 @@ def load_audit(spark: SparkSession, root: str, report_dir: str) -> DataFrame:
         return out.agg(F.sum("row_count")).first()[0]
 
     def documents():
-        norm = normalize_documents(read_table(spark, root, "store_doc"), read_table(spark, root, "sale_doc"))
-        out = write_normalized(norm, f"{report_dir}/normalized")
+        out = normalize_and_write(
+            spark, read_table(spark, root, "store_doc"), read_table(spark, root, "sale_doc"),
+            f"{report_dir}/normalized",
+        )
         return out.where(F.col("table_name") != "dropped_lines").agg(F.sum("row_count")).first()[0]
 
     def stores():

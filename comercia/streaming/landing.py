@@ -6,7 +6,8 @@ Every query below keeps its progress and its state in a checkpoint folder, so a
 stopped query resumes where it left off, and Spark's state store remembers every
 (file_name, line_no) already seen, so a re-delivered file emits nothing again.
 
-* ``start_ingest``         accepted rows to a sink table, rejects to a quarantine
+* ``start_ingest``         accepted rows to a sink table, rejects (with their
+  reasons) to a quarantine table
 * ``start_monthly_sales``  running monthly count and revenue, late rows included
 * ``start_late_documents`` side table of documents landing over a day late
 * ``start_dedup_documents`` identical document text counted once, first arrival kept
@@ -68,7 +69,7 @@ def start_ingest(
     classified = classify_landed(landed_stream(spark, landing_dir, files_per_trigger))
     accepted = classified.where("accepted").select(*ACCEPTED_COLUMNS)
     rejected = classified.where(~F.col("accepted")).select(
-        "file_name", "line_no", "arrived_at", F.explode("problems").alias("reason"), "value"
+        "file_name", "line_no", "arrived_at", F.col("problems").alias("reasons"), "value"
     )
     q1 = _run(accepted.writeStream.format("parquet"), f"{checkpoint_dir}/accepted", available_now).start(
         sink_dir
