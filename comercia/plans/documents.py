@@ -563,12 +563,14 @@ WHERE store_name IS NOT NULL GROUP BY store_name
 
 # Customers keyed by exact email; names from the first document.
 FIRST_SEEN_CUSTOMERS_SQL = """
-WITH c AS (
-  SELECT customer.email AS email, customer.first_name AS first_name,
-         customer.last_name AS last_name, doc_ord,
-         row_number() OVER (PARTITION BY customer.email ORDER BY doc_ord) AS k
-  FROM sale_doc WHERE customer.email IS NOT NULL
+WITH flat AS (
+  SELECT doc_ord, struct_extract(customer, 'email') AS email,
+         struct_extract(customer, 'first_name') AS first_name,
+         struct_extract(customer, 'last_name') AS last_name
+  FROM sale_doc
+), firsts AS (
+  SELECT email, min(doc_ord) AS first_ord FROM flat WHERE email IS NOT NULL GROUP BY email
 )
-SELECT CAST(row_number() OVER (ORDER BY doc_ord) AS INT) AS customer_id, first_name, last_name, email
-FROM c WHERE k = 1
+SELECT CAST(row_number() OVER (ORDER BY f.first_ord) AS INT) AS customer_id, c.first_name, c.last_name, f.email
+FROM firsts f JOIN flat c ON c.doc_ord = f.first_ord
 """
