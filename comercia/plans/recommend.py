@@ -69,17 +69,19 @@ def recommend_products_learned(
     sale_header: DataFrame,
     receipt_line: DataFrame,
     k: int = TOP_K,
-    rank: int = 16,
+    rank: int = 1,
     max_iter: int = 10,
-    reg: float = 0.05,
-    alpha: float = 20.0,
+    reg: float = 0.1,
+    alpha: float = 10.0,
     seed: int = 42,
     light_basket: int = 64,
 ) -> DataFrame:
     """Per customer, the k unbought products with the highest learned preference.
 
     An implicit-feedback ALS model learns from purchase counts (lines per
-    customer and product). Asking the model for k + |B(c)| items per customer
+    customer and product). The default rank 1 scored best on held-out last
+    purchases of the retail data (whose baskets carry popularity but no taste
+    structure); raise ``rank`` for data with richer structure. Asking the model for k + |B(c)| items per customer
     is exact after removing the basket; customers with baskets up to
     ``light_basket`` are served together with k + light_basket items, and the
     few larger baskets separately with k + their largest basket size.
