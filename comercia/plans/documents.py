@@ -120,9 +120,12 @@ def first_seen_products(items: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def resolve_inventory(items: DataFrame, products: DataFrame) -> DataFrame:
-    """The inventory table: each stock entry with the product id of its exact name."""
+    """The inventory table: each stock entry with the product id of its exact name.
+
+    Every entry gives one row; an entry without a product name has no product id.
+    """
     ids = products.select(F.col("name").alias("product_name"), "product_id")
-    return items.join(ids, "product_name").select(
+    return items.join(ids, "product_name", "left").select(
         "store_id", F.col("product_id").cast("int").alias("product_id"), "quantity"
     )
 
