@@ -21,12 +21,15 @@ from comercia.schema import (
     PRIMARY_KEYS,
     RELATIONAL,
     RELATIONAL_ORDER,
+    SALE_DOC_JSON,
+    STORE_DOC_JSON,
     TEXT_LIMITS,
     sales_by_month_schema,
 )
 from comercia.session import new_namespace, new_run_dir
 from comercia.sources import exports
 from comercia.sources import loads as L
+from comercia.sources.documents import read_json_documents
 from comercia.sources.tables import read_table, read_tables
 
 SALE_COLLECTION_BATCH = 2000
@@ -244,6 +247,19 @@ def normalize_and_write(spark: SparkSession, store_doc: DataFrame, sale_doc: Dat
     return write_normalized(norm, out_dir)
 
 
+def normalize_json_files(
+    spark: SparkSession, store_path: str, sale_path: str, out_dir: str, layout: str = "lines"
+) -> DataFrame:
+    """Normalize store and sale documents read from JSON files into ``out_dir``.
+
+    ``layout`` is "lines" or "array" (see ``read_json_documents``); file path and
+    position give the collection order that decides the ids.
+    """
+    store_doc = read_json_documents(spark, store_path, STORE_DOC_JSON, layout)
+    sale_doc = read_json_documents(spark, sale_path, SALE_DOC_JSON, layout)
+    return normalize_and_write(spark, store_doc, sale_doc, out_dir)
+
+
 def normalize_documents_job(spark, root: str) -> DataFrame:
     """Normalize the two collections into a fresh folder; row count per written table."""
     return normalize_and_write(

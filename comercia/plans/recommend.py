@@ -12,7 +12,13 @@ TOP_K = 5
 
 
 def _sale_products(receipt_line: DataFrame) -> DataFrame:
-    return receipt_line.where(F.col("product_id").isNotNull()).select("sale_id", "product_id").distinct()
+    """Distinct (sale_id, product_id), hash-partitioned on sale_id.
+
+    Partitioning on sale_id alone satisfies both the distinct and the self-join
+    on sale_id, so the lines are shuffled once.
+    """
+    lines = receipt_line.where(F.col("product_id").isNotNull()).select("sale_id", "product_id")
+    return lines.repartition("sale_id").distinct()
 
 
 def _baskets(sale_header: DataFrame, sale_products: DataFrame) -> DataFrame:

@@ -139,3 +139,28 @@ def write_json_lines(lines: DataFrame, out_dir: str) -> None:
         .write.mode("errorifexists")
         .text(out_dir)
     )
+
+
+ARRAY_FILE_DOCS = 2000
+
+
+def write_json_arrays(lines: DataFrame, out_dir: str, docs_per_file: int = ARRAY_FILE_DOCS) -> None:
+    """Write documents as JSON array files of ``docs_per_file`` documents each.
+
+    Documents are cut into batches in doc_ord order; each batch becomes one file
+    ``batch=NNNNNNNNNN/part-*`` holding one JSON array, so path order is document
+    order. A batch holds a bounded number of documents, so gathering it into one
+    row is safe at any collection size.
+    """
+    batched = with_batches(lines.select("doc_ord", "line"), ["doc_ord"], docs_per_file)
+    grouped = collect_ordered(batched, ["batch"], ["doc_ord"], ["line"], "__lines")
+    text = F.concat(
+        F.lit("["), F.array_join(F.transform("__lines", lambda x: x["line"]), ",\n"), F.lit("]")
+    )
+    (
+        grouped.select(F.lpad(F.col("batch").cast("string"), 10, "0").alias("batch"), text.alias("value"))
+        .repartition("batch")
+        .write.partitionBy("batch")
+        .mode("errorifexists")
+        .text(out_dir)
+    )
