@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import time
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -238,13 +239,20 @@ def normalize_and_write(spark: SparkSession, store_doc: DataFrame, sale_doc: Dat
 
     The ranked sale documents feed six outputs, so they are written once to a
     staging folder (a lineage cut in shared storage) and read back; the catalog
-    side is small and kept in memory.
+    side is small and kept in memory, and the customer table is kept between
+    the checks and the writes so that it is aggregated once.
     """
     staged = f"{out_dir}/_staging/ranked_sale_docs"
     rank_sale_docs(sale_doc).write.mode("errorifexists").parquet(staged)
     catalog = normalize_catalog(store_doc).cached()
     norm = normalize_sales(catalog, spark.read.parquet(staged))
-    return write_normalized(norm, out_dir)
+    # The customer table (one aggregation over every sale document) is read by
+    # the checks, by the sale key resolution and by its own write: keep it.
+    norm.customer.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return write_normalized(norm, out_dir)
+    finally:
+        norm.customer.unpersist()
 
 
 def normalize_json_files(
