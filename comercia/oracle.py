@@ -7,7 +7,7 @@ exactly the rows the Spark job returns. The test suite compares the two.
 
 from __future__ import annotations
 
-from comercia.plans import documents, graph, nesting, recommend, reports
+from comercia.plans import documents, graph, loads, nesting, recommend, reports
 
 ORACLE_SQL: dict[str, str] = {
     "monthly_sales": reports.MONTHLY_SALES_SQL,
@@ -31,4 +31,5 @@ ORACLE_SQL: dict[str, str] = {
     "customer_category_reach": graph.CUSTOMER_CATEGORY_REACH_SQL,
     "k_hop": graph.K_HOP_SQL,
     "recommend_products": recommend.RECOMMEND_PRODUCTS_SQL,
+    "sales_by_time_range": loads.SALES_BY_TIME_RANGE_SQL,
 }

@@ -222,6 +222,42 @@ def layout_sales_by_month_job(spark, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+RECENT_DAYS = 90
+
+
+def sales_by_time_range_job(spark, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Sale headers with start <= sale_timestamp < end, read from the month layout.
+
+    The headers are stored one folder per month and the range read lists only
+    the folders of the months it spans. Without a range, the window is the
+    ``RECENT_DAYS`` days up to and including the latest sale second.
+    """
+    path = f"{new_run_dir(spark, 'sales-by-month')}/sale_header"
+    L.layout_by_month(read_table(spark, root, "sale_header"), path)
+    if start is None or end is None:
+        stored = spark.read.schema(sales_by_month_schema()).parquet(path)
+        bounds = stored.agg(
+            F.date_format(F.max("sale_timestamp") + F.expr("INTERVAL 1 SECOND"), "yyyy-MM-dd HH:mm:ss").alias("end"),
+            F.date_format(
+                F.max("sale_timestamp") + F.expr("INTERVAL 1 SECOND") - F.expr(f"INTERVAL {RECENT_DAYS} DAYS"),
+                "yyyy-MM-dd HH:mm:ss",
+            ).alias("start"),
+        ).first()
+        if bounds["end"] is None:
+            return stored.limit(0)
+        start, end = bounds["start"], bounds["end"]
+    return L.read_sales_between(spark, path, start, end)
+
+
+# Sales of the 90 days up to and including the latest sale second (DuckDB, for tests).
+SALES_BY_TIME_RANGE_SQL = """
+WITH b AS (SELECT max(sale_timestamp) + INTERVAL 1 SECOND AS e FROM sale_header)
+SELECT h.sale_id, h.sale_timestamp, h.customer_id, h.store_id, h.employee_id, h.total_amount,
+       strftime(h.sale_timestamp, '%Y-%m') AS sale_month
+FROM sale_header h JOIN b ON h.sale_timestamp >= b.e - INTERVAL 90 DAY AND h.sale_timestamp < b.e
+"""
+
+
 def layout_products_by_category_job(spark, root: str) -> DataFrame:
     """Products stored one folder per category, read back."""
     path = f"{new_run_dir(spark, 'products-by-category')}/product"

@@ -62,3 +62,101 @@ def round_trip_loss_job(spark, root: str) -> DataFrame:
         "shopper",
     ]
     return round_trip_loss(*[read_table(spark, root, n) for n in names])
+
+
+# --------------------------------------------------- store documents round trip
+
+ROUND_TRIP_COLUMNS = [
+    "table_name", "relational_rows", "round_trip_rows", "matched_rows", "only_relational", "only_round_trip"
+]
+
+
+def _compare_multisets(table: str, relational: DataFrame, round_trip: DataFrame) -> DataFrame:
+    """Compare two row multisets over the same columns (nulls equal to each other).
+
+    Both sides are tagged, unioned and counted per distinct row in one
+    aggregation, so a repeated row costs one partial count, not a join fan-out.
+    """
+    cols = relational.columns
+    tagged = relational.select(*cols, F.lit(1).alias("__rel"), F.lit(0).alias("__rt")).unionByName(
+        round_trip.select(*cols, F.lit(0).alias("__rel"), F.lit(1).alias("__rt"))
+    )
+    per_row = tagged.groupBy(*cols).agg(F.sum("__rel").alias("r"), F.sum("__rt").alias("t"))
+    both = F.least("r", "t")
+    return per_row.agg(
+        F.sum("r").cast("long").alias("relational_rows"),
+        F.sum("t").cast("long").alias("round_trip_rows"),
+        F.sum(both).cast("long").alias("matched_rows"),
+        F.sum(F.col("r") - both).cast("long").alias("only_relational"),
+        F.sum(F.col("t") - both).cast("long").alias("only_round_trip"),
+    ).select(F.lit(table).alias("table_name"), "*")
+
+
+def store_documents_round_trip(
+    shop: DataFrame,
+    staff: DataFrame,
+    stock_level: DataFrame,
+    product_catalog: DataFrame,
+    product_category: DataFrame,
+) -> DataFrame:
+    """How much of the relational catalog survives nesting into store documents and back.
+
+    The catalog is nested into store documents, normalized back with the
+    document route's rules, and each table is compared with its relational
+    source over natural keys, since ids differ between the routes: categories
+    by name; products by (name, price, category name); stores by (name,
+    address); employees by (first name, last name, position, store name); stock
+    by (store name, product name, quantity). Products no store stocks, and the
+    categories only they use, do not reach the documents; namesake products
+    collapse to their first occurrence; null address and position come back as
+    empty text. One row per table.
+    """
+    docs = nest_store_documents(shop, staff, stock_level, product_catalog, product_category)
+    cat = normalize_catalog(docs)
+
+    rel_cat = product_category.select(F.col("category_id").alias("__cid"), F.col("name").alias("category"))
+    rel_products = product_catalog.join(rel_cat, product_catalog["category_id"] == rel_cat["__cid"], "left")
+    rel_store = shop.select(F.col("store_id").alias("__sid"), F.col("name").alias("store"))
+    rel_product_names = product_catalog.select(F.col("product_id").alias("__pid"), F.col("name").alias("product"))
+
+    rt_store = cat.stores.select(F.col("store_id").alias("__sid"), F.col("name").alias("store"))
+    rt_product_names = cat.products.select(F.col("product_id").alias("__pid"), F.col("name").alias("product"))
+
+    def staff_by_store(employees: DataFrame, stores: DataFrame) -> DataFrame:
+        return employees.join(stores, employees["store_id"] == stores["__sid"], "left").select(
+            "first_name", "last_name", "position", "store"
+        )
+
+    def stock_by_name(stock: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+        with_store = stock.join(stores, stock["store_id"] == stores["__sid"], "left")
+        return with_store.join(products, with_store["product_id"] == products["__pid"], "left").select(
+            "store", "product", "quantity"
+        )
+
+    parts = [
+        _compare_multisets("category", product_category.select("name"), cat.categories.select("name")),
+        _compare_multisets(
+            "product",
+            rel_products.select("name", "price", "category"),
+            cat.products.select("name", "price", "category"),
+        ),
+        _compare_multisets("store", shop.select("name", "address"), cat.stores.select("name", "address")),
+        _compare_multisets(
+            "employee", staff_by_store(staff, rel_store), staff_by_store(cat.employees, rt_store)
+        ),
+        _compare_multisets(
+            "inventory",
+            stock_by_name(stock_level, rel_store, rel_product_names),
+            stock_by_name(cat.inventory, rt_store, rt_product_names),
+        ),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(*ROUND_TRIP_COLUMNS)
+
+
+def store_documents_round_trip_job(spark, root: str) -> DataFrame:
+    """Catalog round trip through store documents over the tables of ``root``."""
+    names = ["shop", "staff", "stock_level", "product_catalog", "product_category"]
+    return store_documents_round_trip(*[read_table(spark, root, n) for n in names])
