@@ -43,9 +43,13 @@ def with_dense_ids(
         F.count(lead).alias("nn"),
     ).first()
     n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    if n == 0 or lo is None:
-        w = Window.orderBy(*order_by)
-        return df.withColumn(name, F.row_number().over(w).cast("long"))
+    if n <= 1:
+        return df.withColumn(name, F.lit(1).cast("long"))
+    if lo is None:
+        # Every leading value is null, so the order is that of the other columns.
+        if len(order_by) == 1:
+            raise ValueError(f"{n} rows share a null {lead}; the order is not unique")
+        return with_dense_ids(df, order_by[1:], name, rows_per_bucket=rows_per_bucket)
     if unique_key and len(order_by) == 1 and stats["nn"] == n and hi - lo + 1 == n:
         return df.withColumn(name, (F.col(lead) - F.lit(lo) + F.lit(1)).cast("long"))
 

@@ -35,6 +35,20 @@ def test_dense_ids_do_not_depend_on_partitioning(spark):
     assert a == b
 
 
+def test_dense_ids_on_empty_single_and_all_null_leading_columns(spark):
+    import pytest
+
+    empty = spark.createDataFrame([], "k long, p long")
+    assert with_dense_ids(empty, ["k", "p"], "i").collect() == []
+    one = spark.createDataFrame([(None, 7)], "k long, p long")
+    assert [tuple(r) for r in with_dense_ids(one, ["k", "p"], "i").collect()] == [(None, 7, 1)]
+    nulls = spark.createDataFrame([(None, p) for p in (30, 10, 20)], "k long, p long")
+    got = sorted(tuple(r) for r in with_dense_ids(nulls, ["k", "p"], "i", rows_per_bucket=2).collect())
+    assert got == [(None, 10, 1), (None, 20, 2), (None, 30, 3)]
+    with pytest.raises(ValueError):
+        with_dense_ids(nulls.select("k"), ["k"], "i")
+
+
 def test_batches_cut_in_order(spark):
     df = spark.range(1, 2501).withColumnRenamed("id", "k")
     got = {r.k: r.batch for r in with_batches(df, ["k"], 1000).collect()}
