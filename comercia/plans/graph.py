@@ -60,11 +60,12 @@ def k_hop(edges: DataFrame, seeds: DataFrame, k: int) -> DataFrame:
 
     Breadth-first: each round joins only the newest frontier to the edges, keeps
     the neighbours not yet visited, and checkpoints the visited set so the plan
-    does not grow with the number of rounds.
+    does not grow with the number of rounds. The edges are checkpointed once, so
+    every round scans them instead of deriving them again.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    links = undirected(edges)
+    links = undirected(edges.checkpoint())
     visited = seeds.select("node_type", "node_id").distinct().withColumn("distance", F.lit(0))
     visited = visited.checkpoint()
     frontier = visited
