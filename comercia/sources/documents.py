@@ -4,10 +4,11 @@ A document's position decides ids downstream, so readers return ``doc_ord``:
 the rank of (file path, position in file). Files are read whole, one file per
 task, and split inside the task, which keeps each file's order without any
 global sort; large collections should therefore come as many bounded files
-(JSON Lines by default). Every document is parsed on its own with an explicit
+(JSON Lines by default). File contents are read once; the file order comes
+from the listing. Every document is parsed on its own with an explicit
 schema, so one bad document does not mark its neighbours as corrupt, and a
-file whose array cannot be parsed at all is reported instead of being read as
-empty.
+file whose array cannot be parsed at all fails the read instead of being read
+as empty.
 """
 
 from __future__ import annotations
@@ -19,13 +20,6 @@ from pyspark.sql import types as T
 from comercia.operators.ids import with_dense_ids
 
 
-class UnreadableFile(Exception):
-    """Raised when a JSON-array file does not parse as an array."""
-
-
-MAX_BAD_FILES_SHOWN = 5
-
-
 def _whole_files(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.text(path, wholetext=True)
@@ -33,11 +27,14 @@ def _whole_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _file_ordinals(files: DataFrame) -> DataFrame:
-    """Rank of each file path; one row per file, so the single window is bounded by the file count."""
-    return files.select("file_path").distinct().withColumn(
-        "file_ord", F.row_number().over(Window.orderBy("file_path")).cast("long")
-    )
+def _file_ordinals(spark: SparkSession, path: str) -> DataFrame:
+    """Rank of each file path, from the file listing alone.
+
+    Selecting only the path of the binary-file source reads no file contents.
+    One row per file, so the single window is bounded by the file count.
+    """
+    listing = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file_path"))
+    return listing.withColumn("file_ord", F.row_number().over(Window.orderBy("file_path")).cast("long"))
 
 
 def read_json_documents(
@@ -47,20 +44,23 @@ def read_json_documents(
 
     ``layout`` is "lines" (one JSON object per line) or "array" (each file one
     JSON array of objects). Blank lines are skipped. An element that does not
-    parse gives a row of nulls with its position kept.
+    parse gives a row of nulls with its position kept; a file that is not a JSON
+    array fails the job that reads it, naming the file.
     """
     files = _whole_files(spark, path)
     if layout == "lines":
         elems = F.filter(F.split(F.col("value"), "\r?\n"), lambda x: F.trim(x) != "")
     elif layout == "array":
-        elems = F.from_json(F.col("value"), "array<string>")
-        bad = files.where(elems.isNull()).select("file_path").limit(MAX_BAD_FILES_SHOWN).collect()
-        if bad:
-            raise UnreadableFile(f"not a JSON array: {[r.file_path for r in bad]}")
+        # A file that is not a JSON array fails the job, in the same pass.
+        parsed = F.from_json(F.col("value"), "array<string>")
+        problem = F.raise_error(F.concat(F.lit("not a JSON array: "), F.col("file_path")))
+        elems = F.when(parsed.isNull(), problem).otherwise(parsed)
     else:
         raise ValueError(f"unknown layout {layout!r}")
     flat = files.select("file_path", F.posexplode(elems).alias("pos", "text"))
-    ordered = flat.join(F.broadcast(_file_ordinals(files)), "file_path")
+    # The join strategy is left to adaptive execution, which broadcasts the
+    # per-file table only once it has measured it small.
+    ordered = flat.join(_file_ordinals(spark, path), "file_path")
     ranked = with_dense_ids(ordered, ["file_ord", "pos"], "doc_ord")
     parsed = ranked.select("doc_ord", F.from_json("text", schema).alias("d"))
     return parsed.select("doc_ord", *[F.col("d")[f.name].alias(f.name) for f in schema.fields])

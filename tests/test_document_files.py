@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from comercia.schema import SALE_DOC_JSON, STORE_DOC_JSON
 from comercia.sources import exports
-from comercia.sources.documents import UnreadableFile, read_json_documents
+from comercia.sources.documents import read_json_documents
 from comercia.sources.tables import read_table
 from tests.compare import canon_rows
 
@@ -65,8 +65,8 @@ def test_bad_document_keeps_its_place_and_spares_its_neighbours(spark, tmp_path)
 def test_truncated_array_is_reported(spark, tmp_path):
     # A deliberately truncated file, made up for the test.
     (tmp_path / "cut.json").write_text('[{"name": "a", "qty": 1}, {"name": "b"', encoding="utf-8")
-    with pytest.raises(UnreadableFile):
-        read_json_documents(spark, str(tmp_path), SMALL_DOC, layout="array")
+    with pytest.raises(Exception, match="not a JSON array: .*cut.json"):
+        read_json_documents(spark, str(tmp_path), SMALL_DOC, layout="array").collect()
 
 
 def test_unknown_layout_is_refused(spark, tmp_path):
