@@ -66,24 +66,31 @@ def insert_script(
     return seq.select("table_name", "batch", "seq", "statement", "__table_ord")
 
 
-def write_insert_script(script: DataFrame, out_dir: str) -> None:
-    """Write one folder per table (``NN_table``), batches in order, then ``COMMIT;``.
+LAST_FOLDER = "zzzz_commit"
+
 
-    Folder names and part files sort in replay order, so concatenating every
-    file under ``out_dir`` in path order gives the whole script.
+def write_insert_script(script: DataFrame, out_dir: str) -> None:
+    """Write one folder per table (``table=NNNN_name``) with its batches in order, then ``COMMIT;``.
+
+    One write for all tables: rows are range-partitioned on (folder, batch), so
+    each task writes a contiguous, increasing run of batches and part numbers
+    follow the ranges. Folder names and part files sort in replay order, and the
+    closing folder ``table=zzzz_commit`` sorts after every table folder, so
+    concatenating every file under ``out_dir`` in path order gives the whole
+    script.
     """
-    tables = [(r["__table_ord"], r["table_name"]) for r in script.select("__table_ord", "table_name").distinct().collect()]
-    for ordinal, name in sorted(tables):
-        part = script.where(F.col("__table_ord") == ordinal)
-        (
-            part.repartitionByRange("batch")
-            .sortWithinPartitions("batch")
-            .select("statement")
-            .write.mode("errorifexists")
-            .text(f"{out_dir}/{ordinal + 1:02d}_{name}")
-        )
+    folder = F.format_string("%04d_%s", F.col("__table_ord") + 1, F.col("table_name"))
+    (
+        script.select(folder.alias("table"), "batch", "statement")
+        .repartitionByRange("table", "batch")
+        .sortWithinPartitions("table", "batch")
+        .select("table", "statement")
+        .write.mode("errorifexists")
+        .partitionBy("table")
+        .text(out_dir)
+    )
     commit = script.sparkSession.createDataFrame([("COMMIT;",)], "statement string")
-    commit.coalesce(1).write.mode("errorifexists").text(f"{out_dir}/{len(tables) + 1:02d}_commit")
+    commit.coalesce(1).write.mode("errorifexists").text(f"{out_dir}/table={LAST_FOLDER}")
 
 
 def copy_lines(df: DataFrame, table: str, key: list[str]) -> DataFrame:

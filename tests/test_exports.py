@@ -37,8 +37,8 @@ def test_insert_script_replays_in_a_standard_database(spark, tables, tmp_path):
     assert [s.split(" ")[2] for s in statements] == sorted(
         [s.split(" ")[2] for s in statements], key=[t for t, _ in TARGET_DDL].index
     )
-    for stmt in statements:
-        con.execute(stmt)
+    assert text == "".join(f"{stmt}\n" for stmt in statements) + "COMMIT;\n"
+    con.execute(text)
     for name, _ in TARGET_DDL:
         got = con.execute(f"SELECT * FROM {name}").fetchall()
         assert canon_rows(got) == canon_rows(tables[SOURCE_OF[name]].collect()), name
