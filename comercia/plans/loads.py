@@ -182,18 +182,21 @@ def export_insert_script_job(spark, root: str) -> DataFrame:
 
 
 def export_copy_text_job(spark, root: str) -> DataFrame:
-    """Tab-separated bulk-load text of the eight tables, one folder per table."""
+    """Tab-separated bulk-load text of the eight tables, one folder per table.
+
+    A line is a projection of one table row, so the returned lines are rendered
+    again from the table scan rather than staged: that costs no more than
+    reading a stored copy back.
+    """
     tables = _relational(spark, root)
     out_dir = new_run_dir(spark, "copy-text")
-    stored = []
+    frames = []
     for name in RELATIONAL_ORDER:
-        staged = f"{out_dir}/keyed/{name}"
-        exports.copy_lines(tables[name], name, PRIMARY_KEYS[name]).write.mode("errorifexists").parquet(staged)
-        lines = spark.read.parquet(staged)
+        lines = exports.copy_lines(tables[name], name, PRIMARY_KEYS[name])
         exports.write_copy_text(lines, f"{out_dir}/text/{name}")
-        stored.append(lines)
-    out = stored[0]
-    for k in stored[1:]:
+        frames.append(lines)
+    out = frames[0]
+    for k in frames[1:]:
         out = out.unionByName(k)
     return out
 

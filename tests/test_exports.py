@@ -120,3 +120,20 @@ def test_json_lines_parse_back(spark, small, tmp_path, table, schema, name):
     back = lines.select("doc_ord", F.from_json("line", schema).alias("d")).select("doc_ord", "d.*")
     assert canon_rows(back.collect()) == canon_rows(docs.collect())
     assert any(ord(c) > 127 for t in texts for c in t)
+
+
+def test_copy_text_job_writes_exactly_the_lines_it_returns(spark, small):
+    from collections import Counter
+
+    from comercia.plans.loads import export_copy_text_job
+    from comercia.session import shared_root
+
+    runs = f"{shared_root(spark).removeprefix('file:')}/comercia-runs/copy-text-*"
+    before = set(glob.glob(runs))
+    result = export_copy_text_job(spark, small)
+    (run,) = set(glob.glob(runs)) - before
+    for name in RELATIONAL_ORDER:
+        files = glob.glob(f"{run}/text/{name}/part-*")
+        written = Counter(ln for f in files for ln in open(f, encoding="utf-8").read().split("\n") if ln != "")
+        returned = Counter(r.line for r in result.where(f"table_name = '{name}'").collect())
+        assert written == returned and written, name
