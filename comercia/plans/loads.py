@@ -330,16 +330,17 @@ def load_sale_collection_job(spark, root: str) -> DataFrame:
 
 
 def write_json_documents_job(spark, root: str) -> DataFrame:
-    """Store and sale documents written as JSON Lines, returned line by line."""
+    """Store and sale documents written as JSON Lines, returned line by line.
+
+    A line is a projection of one document row, so the returned lines are
+    rendered again from the table scan rather than staged.
+    """
     out_dir = new_run_dir(spark, "json-docs")
     frames = []
     for collection, table in (("store", "store_doc"), ("sale", "sale_doc")):
         lines = exports.json_lines(read_table(spark, root, table), collection)
-        staged = f"{out_dir}/{collection}_lines"
-        lines.write.mode("errorifexists").parquet(staged)
-        stored = spark.read.parquet(staged)
-        exports.write_json_lines(stored, f"{out_dir}/{collection}")
-        frames.append(stored)
+        exports.write_json_lines(lines, f"{out_dir}/{collection}")
+        frames.append(lines)
     return frames[0].unionByName(frames[1])
 
 

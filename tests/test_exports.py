@@ -137,3 +137,20 @@ def test_copy_text_job_writes_exactly_the_lines_it_returns(spark, small):
         written = Counter(ln for f in files for ln in open(f, encoding="utf-8").read().split("\n") if ln != "")
         returned = Counter(r.line for r in result.where(f"table_name = '{name}'").collect())
         assert written == returned and written, name
+
+
+def test_json_documents_job_writes_exactly_the_lines_it_returns(spark, small):
+    from collections import Counter
+
+    from comercia.plans.loads import write_json_documents_job
+    from comercia.session import shared_root
+
+    runs = f"{shared_root(spark).removeprefix('file:')}/comercia-runs/json-docs-*"
+    before = set(glob.glob(runs))
+    result = write_json_documents_job(spark, small)
+    (run,) = set(glob.glob(runs)) - before
+    for collection in ("store", "sale"):
+        files = sorted(glob.glob(f"{run}/{collection}/part-*"))
+        written = [ln for f in files for ln in open(f, encoding="utf-8").read().split("\n") if ln != ""]
+        rows = result.where(f"collection = '{collection}'").orderBy("doc_ord").collect()
+        assert written == [r.line for r in rows] and written, collection
