@@ -29,6 +29,7 @@ SYMBOLS = "#*$%&|<>"
 CHAR_BINS = ["upper", "blank", "symbol", "mark", "letter"]
 WORD_BINS = [*COMMON_WORDS, "rare"]
 WINDOW = 8
+COPIES = 64
 
 
 def repeated_windows(df: DataFrame) -> DataFrame:
@@ -64,13 +65,16 @@ def _how_many(array: str, of: list[str]) -> Column:
     return F.size(F.filter(array, lambda word: word.isin(of)))
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """Counts of each document: the base measures and both histograms, as fractions."""
+def measure(docs: DataFrame, *others: str) -> DataFrame:
+    """Counts of each document: the base measures and both histograms, as fractions.
+
+    Columns named in ``others`` are kept beside ``doc_id`` and ``lang``.
+    """
     n = lambda c: F.length(c).cast("long")
     lines = F.filter(F.split("__text", "\n"), lambda line: line.rlike(WORD))
     in_bin = {name: _how_many("__lower", of) for name, of in COMMON_WORDS.items()}
     counted = (
-        docs.select(F.col("doc_id").cast("long"), "lang", F.coalesce("text", F.lit("")).alias("__text"))
+        docs.select(F.col("doc_id").cast("long"), "lang", *others, F.coalesce("text", F.lit("")).alias("__text"))
         .withColumn("__lines", lines)
         .withColumn("n_dup_lines", (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"))
         .withColumn("__lower", words(F.lower("__text")))
@@ -98,6 +102,7 @@ def measure(docs: DataFrame) -> DataFrame:
     return repeated_windows(counted).select(
         "doc_id",
         "lang",
+        *others,
         "n_words",
         "word_chars",
         "n_symbols",
@@ -139,16 +144,20 @@ def judge_documents(
         ),
         "quality-measures",
     ).withColumn("__lang", F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")))
+    # Few languages hold most documents: each reference is repeated, and a document draws one copy.
+    copies = F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1)))
+    measured = measured.withColumn("__copy", F.abs(F.hash("doc_id", "n_words")) % COPIES)
     typical = lambda of, bins: F.struct(*[F.percentile_approx(f"{of}.{b}", 0.5).alias(b) for b in bins])
     references = (
         measured.where("not base_failed")
         .groupBy("__lang")
         .agg(typical("chars", CHAR_BINS).alias("__chars"), typical("kinds", WORD_BINS).alias("__kinds"))
+        .withColumn("__copy", copies)
     )
     long_enough = F.col("word_chars") >= min_chars
     enough_words = F.col("n_words") >= min_words
     return (
-        measured.join(references, "__lang", "left")
+        measured.join(references, ["__lang", "__copy"], "left")
         .withColumn("char_distance", F.when(long_enough, jensen_shannon("chars", "__chars", CHAR_BINS)))
         .withColumn("word_distance", F.when(enough_words, jensen_shannon("kinds", "__kinds", WORD_BINS)))
         .withColumn(
@@ -157,7 +166,7 @@ def judge_documents(
             & (F.coalesce("char_distance", F.lit(0.0)) <= max_char_distance)
             & (F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance),
         )
-        .drop("__lang", "__chars", "__kinds", "chars", "kinds")
+        .drop("__lang", "__copy", "__chars", "__kinds", "chars", "kinds")
     )
 
 
