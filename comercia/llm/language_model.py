@@ -105,7 +105,7 @@ def count_pairs(texts: DataFrame, lexicon, size: int) -> np.ndarray:
     """How often each class follows each other one, over all rows of ``texts``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = lexicon.value
+        known = Lexicon(**lexicon.value)
         found = np.zeros(size * size, dtype=np.int64)
         for batch in batches:
             pending, held = [], 0
@@ -127,11 +127,14 @@ def count_pairs(texts: DataFrame, lexicon, size: int) -> np.ndarray:
     return table.reshape(size, size)
 
 
-def fit_model(pairs: np.ndarray, width: int = 40, noise: int = 20, steps: int = 250, rate: float = 0.05) -> np.ndarray:
+def fit_model(
+    pairs: np.ndarray, width: int = 40, noise: int = 20, steps: int = 250, rate: float = 0.05, prior: float = 200.0
+) -> np.ndarray:
     """Log10-probability of each class after each other one.
 
     The noise words of the estimation follow the single-word frequencies. Their part of the
-    objective is taken in expectation, so that no words are drawn and reruns agree.
+    objective is taken in expectation, so that no words are drawn and reruns agree. After
+    contexts seen less than about ``prior`` times, single-word frequencies weigh more.
     """
     size = len(pairs)
     alone = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * size)
@@ -156,8 +159,10 @@ def fit_model(pairs: np.ndarray, width: int = 40, noise: int = 20, steps: int =
             v += rate * min(1, 2 - 2 * step / steps) * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-10)
     context, word, bias = (v.astype(np.float64) for v in values)
     scores = context @ word.T + bias + np.log(alone)
-    scores -= scores.max(axis=1, keepdims=True)
-    return (scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)
+    chances = np.exp(scores - scores.max(axis=1, keepdims=True))
+    chances /= chances.sum(axis=1, keepdims=True)
+    trust = before / (before + prior)
+    return np.log10(trust * chances + (1 - trust) * alone)
 
 
 SCORED = "row long, doc_id long, n_tokens long, n_frequent long, counts double, model double, rare array<binary>"
@@ -167,7 +172,8 @@ def score_frequent(rows: DataFrame, shared) -> DataFrame:
     """What the broadcast tables tell of each text; ``rare`` has the words that they lack."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, table = shared.value
+        fields, table = shared.value
+        lexicon = Lexicon(**fields)
         log_counts = np.append(np.log10(lexicon.counts + 1), 0.0)  # the last is for place -1
         # Inside a group a word has its share of the group; a class of its own has all.
         shares = np.concatenate([np.zeros(lexicon.own), -lexicon.group_totals, [0.0]])
@@ -207,10 +213,10 @@ def score_texts(docs: DataFrame, frequent: int = 200_000, own: int = 1000) -> Da
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("kinds")).first()
     lexicon = build_lexicon(words, frequent, own)
     size = lexicon.end + 1
-    pairs = count_pairs(train, spark.sparkContext.broadcast(lexicon), size)
+    pairs = count_pairs(train, spark.sparkContext.broadcast(vars(lexicon)), size)
     ends = int(pairs[:, lexicon.end].sum())
     tokens, kinds = total["n"] + ends, total["kinds"] + (ends > 0)
-    shared = spark.sparkContext.broadcast((lexicon, fit_model(pairs)))
+    shared = spark.sparkContext.broadcast((vars(lexicon), fit_model(pairs)))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
     scored = staged(score_frequent(rows, shared), "frequent-words")
     rare = (

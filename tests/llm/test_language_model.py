@@ -42,7 +42,7 @@ def test_base_scores_and_counts(spark, frequent):
 
 def test_model_learns_a_normalised_distribution():
     pairs = np.array([[0, 900, 100], [500, 0, 500], [50, 50, 900]])
-    found = 10 ** fit_model(pairs, width=3)
+    found = 10 ** fit_model(pairs, width=3, prior=0)
     assert found.sum(axis=1) == pytest.approx([1, 1, 1])
     assert found == pytest.approx(pairs / 1000, abs=0.05)
 
