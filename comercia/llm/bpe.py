@@ -185,16 +185,18 @@ def encode_documents(docs: DataFrame, path: str, batch_bytes: int = 1 << 21, rem
     return rows.mapInArrow(_encoder(path, batch_bytes, remembered), "doc_id long, ids array<int>, decoded string")
 
 
-def encode_digests(docs: DataFrame, path: str) -> DataFrame:
-    """Number of tokens of each document, with digests of its ids and of its decoded text."""
-    return encode_documents(docs, path).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+def with_digests(encoded: DataFrame) -> DataFrame:
+    """Add the number of tokens, and SHA-256 digests of the ids and of the decoded text."""
+    return encoded.withColumns(
+        {
+            "n_tokens": F.size("ids").cast("long"),
+            "ids_sha256": F.sha2(F.array_join("ids", " "), 256),
+            "decoded_sha256": F.sha2("decoded", 256),
+        }
     )
 
 
 def encode_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Digests of all documents' token ids and decoded texts."""
-    return encode_digests(read_corpus(spark, root), tokenizer_file(VOCABULARY))
+    encoded = encode_documents(read_corpus(spark, root), tokenizer_file(VOCABULARY))
+    return with_digests(encoded).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")

@@ -7,7 +7,7 @@ import os
 import pytest
 from tokenizers import Tokenizer
 
-from comercia.llm.bpe import VOCABULARY, encode_documents, encode_digests
+from comercia.llm.bpe import VOCABULARY, encode_documents, with_digests
 from comercia.llm.common import tokenizer_file
 from comercia.llm.token_counts import count_tokens
 
@@ -68,5 +68,5 @@ def test_whole_corpus(spark, small, path):
 
 
 def test_empty_table(docs, path):
-    assert encode_digests(docs.where("false"), path).count() == 0
+    assert with_digests(encode_documents(docs.where("false"), path)).count() == 0
     assert count_tokens(docs.where("false"), path).count() == 0
