@@ -4,8 +4,8 @@ Shingles are ordered by hash. If two sets are similar enough, the shingles they
 reach into the first part of that order in both, and by more than a few; so only such
 prefixes are compared, and of them only shingles that another text has too. Documents
 with equal prefixes and sizes form one group. Groups that share a prefix shingle meet at
-the smallest group that has it. There their members are expanded, and whole sets are
-compared. Members already known to be connected are not compared again, so a large group
+the smallest group that has it, and pairs whose prefixes differ too much are filtered
+out. The others' members are expanded, and their whole sets compared. Members already known to be connected are not compared again, so a large group
 of near copies yields few links.
 """
 
@@ -53,6 +53,11 @@ def shingle_set(text: str | None, hashes: _WordHashes, length: int = 5) -> np.nd
     return np.unique(found * MIX ^ (found >> np.uint64(32)))
 
 
+def prefix_length(size):
+    """A quarter of the set may be missing in a similar one; a sixteenth more tells them apart."""
+    return size // 4 + 1 + size // 16
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     offsets = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
     flat = np.concatenate([*arrays, np.empty(0, np.uint64)]).view(np.int64)
@@ -68,7 +73,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = shingle_set(text.as_py(), hashes)
             sizes.append(len(found))
             digests.append(xxhash.xxh3_64_intdigest(found.tobytes()))
-            firsts.append(found[: len(found) // 4 + 1 + len(found) // 16].copy())
+            firsts.append(found[: prefix_length(len(found))].copy())
         columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(np.array(digests, np.uint64).view(np.int64)), _lists(firsts)]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "set", "prefix"])
 
@@ -83,19 +88,53 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part["set"], part["meetings"], _lists(found)], ["set", "meetings", "shingles"])
 
 
+class Overlaps:
+    """How many elements one of several sets shares with each other one."""
+
+    def __init__(self, sets: pa.ChunkedArray):
+        sets = sets.combine_chunks()
+        self.sizes = np.diff(sets.offsets.to_numpy())
+        _, self.ids = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        self.bounds = np.concatenate([[0], np.cumsum(self.sizes)])
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(self.ids))])
+        self.owners = np.repeat(np.arange(len(self.sizes)), self.sizes)[np.argsort(self.ids, kind="stable")]
+
+    def shared_with(self, at: int) -> np.ndarray:
+        mine = self.ids[self.bounds[at] : self.bounds[at + 1]]
+        lengths = self.starts[mine + 1] - self.starts[mine]
+        skipped = self.starts[mine] - np.concatenate([[0], np.cumsum(lengths)[:-1]])
+        return np.bincount(self.owners[np.arange(lengths.sum()) + np.repeat(skipped, lengths)], minlength=len(self.sizes))
+
+
+def promising_groups(meeting: pa.Table) -> pa.Table:
+    """The groups of one meeting whose prefix could belong to a set similar to another group's.
+
+    Similar sets share 3/7 of their joint size. Beyond the prefix that ends first, they can
+    share no more than what follows it; the prefixes must make up for the rest.
+    """
+    overlaps = Overlaps(meeting["prefix"])
+    sizes = meeting["n"].to_numpy()
+    kept = np.zeros(len(sizes), dtype=bool)
+    for at in range(len(sizes)):
+        if not kept[at]:
+            larger = np.maximum(sizes, sizes[at])
+            needed = -(-3 * (sizes + sizes[at]) // 7) - (larger - prefix_length(larger))
+            partners = (overlaps.shared_with(at) >= np.maximum(needed, 1)) & (4 * np.minimum(sizes, sizes[at]) >= 3 * larger)
+            partners[at] = False
+            if partners.any():
+                kept |= partners
+                kept[at] = True
+    return meeting.select(["hub", "group"]).filter(pa.array(kept))
+
+
 def find_links(members: pa.Table) -> pa.Table:
     """Links between the sets of one comparison, enough to connect all that similar pairs connect.
 
     A member's overlap with all others is counted at once. That is repeated for one member
     after another until those left are all connected; pairs among them add nothing.
     """
-    shingles = members["shingles"].combine_chunks()
-    sizes = np.diff(shingles.offsets.to_numpy())
-    _, ids = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    starts = np.concatenate([[0], np.cumsum(np.bincount(ids))])
-    owners = owner[np.argsort(ids, kind="stable")]
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    overlaps = Overlaps(members["shingles"])
+    sizes = overlaps.sizes
     part = np.arange(len(sizes))
     waiting = np.ones(len(sizes), dtype=bool)
     links = []
@@ -106,10 +145,7 @@ def find_links(members: pa.Table) -> pa.Table:
             break
         at = outside[0]
         waiting[at] = False
-        mine = ids[bounds[at] : bounds[at + 1]]
-        lengths = starts[mine + 1] - starts[mine]
-        places = np.arange(lengths.sum()) + np.repeat(starts[mine] - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths)
-        shared = np.bincount(owners[places], minlength=len(sizes))
+        shared = overlaps.shared_with(at)
         similar = 100 * shared >= PERCENT * (sizes[at] + sizes - shared)
         for other in np.setdiff1d(part[similar], part[at]):
             links.append((at, np.flatnonzero(similar & (part == other))[0]))
@@ -119,9 +155,21 @@ def find_links(members: pa.Table) -> pa.Table:
     return pa.table({"a": names[ends[:, 0]], "b": names[ends[:, 1]]})
 
 
+def in_blocks(rows: DataFrame, key: str, weight: str) -> DataFrame:
+    """Add ``meeting`` to rows that meet by ``hub``, so that no meeting outgrows a task.
+
+    A large meeting is cut into blocks. Each row goes to the meetings of its own block with
+    itself and with each other block, so every two rows still meet.
+    """
+    blocks = rows.groupBy("hub").agg(F.ceil(F.sum(weight) / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.col(key), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    meeting = F.struct("hub", F.least(own, "other").alias("i"), F.greatest(own, "other").alias("j"))
+    return rows.join(blocks, "hub").withColumn("other", other).withColumn("meeting", meeting).drop("blocks", "other")
+
+
 def similar_sets(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Links (a, b) between digests of different sets, from the prefixes in ``known``."""
-    extra = F.floor(F.col("n") / 16).cast("int")
     by_shingle = Window.partitionBy("shingle")
     shared = (
         known.select("set", "n", F.explode("prefix").alias("shingle"))
@@ -133,19 +181,22 @@ def similar_sets(docs: DataFrame, known: DataFrame) -> DataFrame:
         .where(F.size("prefix") > F.floor(F.ceil(F.col("n") * 3 / 4) / 16))
         .withColumn("group", F.xxhash64("n", "prefix"))
     )
-    members = staged(shared.select("set", "n", "group", "prefix"), "prefix-members")
-    groups = members.groupBy("group").agg(F.first("prefix").alias("prefix"), F.count(F.lit(1)).alias("members"))
+    members = staged(shared, "prefix-members")
+    groups = members.groupBy("group", "n").agg(F.first("prefix").alias("prefix"), F.count(F.lit(1)).alias("members"))
     postings = groups.select("group", F.explode("prefix").alias("shingle"))
     hubs = postings.groupBy("shingle").agg(F.min("group").alias("hub"), F.max("group").alias("last"))
-    met = postings.join(hubs.where("hub < last"), "shingle").select("hub", "group")
+    met = postings.join(hubs.where("hub < last"), "shingle").select("hub", "group").distinct()
+    met = staged(met.join(groups.select("group", "n", F.size("prefix").alias("weight")), "group"), "group-meetings")
+    promising = (
+        in_blocks(met, "group", "weight")
+        .join(groups.select("group", "prefix"), "group")
+        .select("meeting", "hub", "group", "n", "prefix")
+        .groupBy("meeting")
+        .applyInArrow(promising_groups, "hub long, group long")
+    )
     alone = groups.where("members > 1").select(F.col("group").alias("hub"), "group")
-    expanded = staged(met.union(alone).distinct().join(members.select("group", "set", "n"), "group").select("hub", "set", "n"), "meetings")
-    blocks = expanded.groupBy("hub").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
-    # A member of block k of a large meeting is compared with its own block and with each other one.
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    own = F.pmod(F.col("set"), F.col("blocks")).cast("int")
-    meeting = F.struct("hub", F.least(own, "other").alias("i"), F.greatest(own, "other").alias("j"))
-    plan = expanded.join(blocks, "hub").withColumn("other", other).groupBy("set").agg(F.collect_set(meeting).alias("meetings"))
+    expanded = staged(promising.union(alone).distinct().join(members.select("group", "set", "n"), "group").select("hub", "set", "n"), "set-meetings")
+    plan = in_blocks(expanded, "set", "n").groupBy("set").agg(F.collect_set("meeting").alias("meetings"))
     first = known.groupBy("set").agg(F.min("doc_id").alias("doc_id"))
     return (
         docs.select(F.col("doc_id").cast("long"), "text")
