@@ -5,13 +5,14 @@ reach into the first part of that order in both, and by more than a few; so only
 prefixes are compared, and of them only shingles that another text has too. Documents
 with equal prefixes and sizes form one group. Groups that share a prefix shingle meet at
 the smallest group that has it, and pairs whose prefixes differ too much are filtered
-out. The others' members are expanded, and their whole sets compared. Members already known to be connected are not compared again, so a large group
+out. What the other pairs connect is a cluster. There the members of its groups are
+expanded, and their whole sets compared, each sent to its cluster once. Members already known to be connected are not compared again, so a large group
 of near copies yields few links.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -106,38 +107,15 @@ class Overlaps:
         return np.bincount(self.owners[np.arange(lengths.sum()) + np.repeat(skipped, lengths)], minlength=len(self.sizes))
 
 
-def promising_groups(meeting: pa.Table) -> pa.Table:
-    """The groups of one meeting whose prefix could belong to a set similar to another group's.
+def spanning_pairs(size: int, related: Callable[[int], np.ndarray]) -> np.ndarray:
+    """Pairs that connect all members that ``related`` connects.
 
-    Similar sets share 3/7 of their joint size. Beyond the prefix that ends first, they can
-    share no more than what follows it; the prefixes must make up for the rest.
-    """
-    overlaps = Overlaps(meeting["prefix"])
-    sizes = meeting["n"].to_numpy()
-    kept = np.zeros(len(sizes), dtype=bool)
-    for at in range(len(sizes)):
-        if not kept[at]:
-            larger = np.maximum(sizes, sizes[at])
-            needed = -(-3 * (sizes + sizes[at]) // 7) - (larger - prefix_length(larger))
-            partners = (overlaps.shared_with(at) >= np.maximum(needed, 1)) & (4 * np.minimum(sizes, sizes[at]) >= 3 * larger)
-            partners[at] = False
-            if partners.any():
-                kept |= partners
-                kept[at] = True
-    return meeting.select(["hub", "group"]).filter(pa.array(kept))
-
-
-def find_links(members: pa.Table) -> pa.Table:
-    """Links between the sets of one comparison, enough to connect all that similar pairs connect.
-
-    A member's overlap with all others is counted at once. That is repeated for one member
-    after another until those left are all connected; pairs among them add nothing.
+    ``related`` tells which members belong to one of them. It is asked for one after another
+    until those left are all connected; more pairs among them would add nothing.
     """
-    overlaps = Overlaps(members["shingles"])
-    sizes = overlaps.sizes
-    part = np.arange(len(sizes))
-    waiting = np.ones(len(sizes), dtype=bool)
-    links = []
+    part = np.arange(size)
+    waiting = np.ones(size, dtype=bool)
+    pairs = []
     while waiting.any():
         left = np.flatnonzero(waiting)
         outside = left[part[left] != np.bincount(part[left]).argmax()]
@@ -145,14 +123,42 @@ def find_links(members: pa.Table) -> pa.Table:
             break
         at = outside[0]
         waiting[at] = False
-        shared = overlaps.shared_with(at)
-        similar = 100 * shared >= PERCENT * (sizes[at] + sizes - shared)
-        for other in np.setdiff1d(part[similar], part[at]):
-            links.append((at, np.flatnonzero(similar & (part == other))[0]))
+        found = related(at)
+        for other in np.setdiff1d(part[found], part[at]):
+            pairs.append((at, np.flatnonzero(found & (part == other))[0]))
             part[part == other] = part[at]
-    ends = np.array(links, dtype=np.int64).reshape(-1, 2)
-    names = members["set"].to_numpy()
-    return pa.table({"a": names[ends[:, 0]], "b": names[ends[:, 1]]})
+    return np.array(pairs, dtype=np.int64).reshape(-1, 2)
+
+
+def find_candidates(groups: pa.Table) -> pa.Table:
+    """Links between groups of one meeting whose prefixes could belong to similar sets.
+
+    Similar sets share 3/7 of their joint size. Beyond the prefix that ends first, they can
+    share no more than what follows it; the prefixes must make up for the rest.
+    """
+    overlaps = Overlaps(groups["prefix"])
+    sizes = groups["n"].to_numpy()
+
+    def could_match(at: int) -> np.ndarray:
+        larger = np.maximum(sizes, sizes[at])
+        needed = -(-3 * (sizes + sizes[at]) // 7) - (larger - prefix_length(larger))
+        return (overlaps.shared_with(at) >= np.maximum(needed, 1)) & (4 * np.minimum(sizes, sizes[at]) >= 3 * larger)
+
+    pairs, names = spanning_pairs(len(sizes), could_match), groups["group"].to_numpy()
+    return pa.table({"a": names[pairs[:, 0]], "b": names[pairs[:, 1]]})
+
+
+def find_links(members: pa.Table) -> pa.Table:
+    """Links between similar sets of one comparison, enough to connect what they connect."""
+    overlaps = Overlaps(members["shingles"])
+    sizes = overlaps.sizes
+
+    def similar(at: int) -> np.ndarray:
+        shared = overlaps.shared_with(at)
+        return 100 * shared >= PERCENT * (sizes[at] + sizes - shared)
+
+    pairs, names = spanning_pairs(len(sizes), similar), members["set"].to_numpy()
+    return pa.table({"a": names[pairs[:, 0]], "b": names[pairs[:, 1]]})
 
 
 def in_blocks(rows: DataFrame, key: str, weight: str) -> DataFrame:
@@ -173,29 +179,40 @@ def similar_sets(docs: DataFrame, known: DataFrame) -> DataFrame:
     by_shingle = Window.partitionBy("shingle")
     shared = (
         known.select("set", "n", F.explode("prefix").alias("shingle"))
-        .withColumns({"low": F.min("set").over(by_shingle), "high": F.max("set").over(by_shingle)})
+        .withColumns(
+            {"low": F.min("set").over(by_shingle), "high": F.max("set").over(by_shingle), "rows": F.count(F.lit(1)).over(by_shingle)}
+        )
         .where("low < high")
         .groupBy("set", "n")
-        .agg(F.sort_array(F.collect_set("shingle")).alias("prefix"))
+        .agg(F.sort_array(F.collect_set(F.struct("rows", "shingle"))).alias("ranked"))
         # A similar set shares this many prefix shingles at least, whichever of the two is smaller.
-        .where(F.size("prefix") > F.floor(F.ceil(F.col("n") * 3 / 4) / 16))
+        .where(F.size("ranked") > F.floor(F.ceil(F.col("n") * 3 / 4) / 16))
+        .withColumn("prefix", F.sort_array("ranked.shingle"))
         .withColumn("group", F.xxhash64("n", "prefix"))
     )
     members = staged(shared, "prefix-members")
-    groups = members.groupBy("group", "n").agg(F.first("prefix").alias("prefix"), F.count(F.lit(1)).alias("members"))
-    postings = groups.select("group", F.explode("prefix").alias("shingle"))
-    hubs = postings.groupBy("shingle").agg(F.min("group").alias("hub"), F.max("group").alias("last"))
-    met = postings.join(hubs.where("hub < last"), "shingle").select("hub", "group").distinct()
-    met = staged(met.join(groups.select("group", "n", F.size("prefix").alias("weight")), "group"), "group-meetings")
-    promising = (
+    groups = members.groupBy("group", "n").agg(
+        F.first("prefix").alias("prefix"), F.first("ranked.shingle").alias("rarest"), F.count(F.lit(1)).alias("members")
+    )
+    # Of similar sets, the one whose prefix ends first shares over n/16 of it. So it can do
+    # without its n/16 most frequent shingles, and those that all do without join nothing.
+    postings = groups.select("group", "n", F.size("rarest").alias("weight"), F.posexplode("rarest").alias("place", "shingle"))
+    wanted = F.col("place") < F.col("weight") - F.floor(F.col("n") / 16)
+    hubs = postings.groupBy("shingle").agg(F.min("group").alias("hub"), F.max("group").alias("last"), F.max(wanted).alias("wanted"))
+    met = staged(
+        postings.join(hubs.where("wanted and hub < last"), "shingle").select("hub", "group", "n", "weight").distinct(), "group-meetings"
+    )
+    candidates = (
         in_blocks(met, "group", "weight")
         .join(groups.select("group", "prefix"), "group")
-        .select("meeting", "hub", "group", "n", "prefix")
+        .select("meeting", "group", "n", "prefix")
         .groupBy("meeting")
-        .applyInArrow(promising_groups, "hub long, group long")
+        .applyInArrow(find_candidates, "a long, b long")
     )
-    alone = groups.where("members > 1").select(F.col("group").alias("hub"), "group")
-    expanded = staged(promising.union(alone).distinct().join(members.select("group", "set", "n"), "group").select("hub", "set", "n"), "set-meetings")
+    clusters = connected_components(candidates).withColumnsRenamed({"node": "group", "component": "cluster"})
+    hub = F.coalesce("cluster", F.when(F.col("members") > 1, F.col("group")))
+    met_again = groups.select("group", "members").join(clusters, "group", "left").select("group", hub.alias("hub")).where("hub is not null")
+    expanded = staged(members.select("group", "set", "n").join(met_again, "group").select("hub", "set", "n"), "set-meetings")
     plan = in_blocks(expanded, "set", "n").groupBy("set").agg(F.collect_set("meeting").alias("meetings"))
     first = known.groupBy("set").agg(F.min("doc_id").alias("doc_id"))
     return (
