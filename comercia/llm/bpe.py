@@ -125,19 +125,25 @@ class Vocabulary:
     def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
         """Token ids of each word; a special token written in a word counts as that token."""
         plan, pieces = [], []
+
+        def add(piece: str) -> int:
+            raw = np.frombuffer(piece.encode(), dtype=np.uint8)
+            symbols = self.inner[raw]
+            symbols[-1] = self.last[raw[-1]]
+            pieces.append(symbols)
+            return -len(pieces)
+
         for word in words:
+            if word.isascii() and word.isalpha():  # most words are one piece as they stand
+                plan.append([add(word.lower())])
+                continue
             parts: list[int] = []  # ids of special tokens as they are, others as -1 - place in pieces
             for text in self.split_special(word) if self.split_special else [word]:
                 if text in self.special:
                     parts.append(self.special[text])
                     continue
                 # Letter by letter, a final sigma has no lower case of its own.
-                for piece in PIECE.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()):
-                    raw = np.frombuffer(piece.encode(), dtype=np.uint8)
-                    symbols = self.inner[raw]
-                    symbols[-1] = self.last[raw[-1]]
-                    parts.append(-1 - len(pieces))
-                    pieces.append(symbols)
+                parts += map(add, PIECE.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()))
             plan.append(parts)
         merged = self.trees.merge(pieces)
         return [tuple(chain.from_iterable([p] if p >= 0 else merged[-1 - p].tolist() for p in parts)) for parts in plan]
@@ -162,9 +168,9 @@ def _encoder(path: str, batch_bytes: int, remembered: int):
                 split_texts = [split(text) for text in batch]
                 new = list({word for text in split_texts for word in text if word not in known})
                 known.update(zip(new, vocabulary.encode_words(new), strict=True))
-                ids = [list(chain.from_iterable(map(known.__getitem__, text))) for text in split_texts]
+                ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, text)), np.int32) for text in split_texts]
                 offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                flat = np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1])
+                flat = np.concatenate(ids)
                 lists = pa.ListArray.from_arrays(offsets, flat)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([next(keys) for _ in batch], pa.int64()), lists, vocabulary.decode(lists)],
@@ -174,7 +180,7 @@ def _encoder(path: str, batch_bytes: int, remembered: int):
     return encode
 
 
-def encode_documents(docs: DataFrame, path: str, batch_bytes: int = 1 << 21, remembered: int = 300_000) -> DataFrame:
+def encode_documents(docs: DataFrame, path: str, batch_bytes: int = 1 << 21, remembered: int = 600_000) -> DataFrame:
     """Return ``doc_id, ids, decoded`` for each row of ``docs``: its token ids, and the text these decode to.
 
     ``path`` is a vocabulary file that every executor can open. ``remembered`` bounds
