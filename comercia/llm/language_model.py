@@ -196,7 +196,7 @@ def score_frequent(rows: DataFrame, shared) -> DataFrame:
     return rows.mapInArrow(score, SCORED)
 
 
-def score_texts(docs: DataFrame, frequent: int = 200_000, own: int = 1000) -> DataFrame:
+def score_texts(docs: DataFrame, frequent: int = 80_000, own: int = 600) -> DataFrame:
     """Score every whole text, learning from those outside the held-out seventh.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for
