@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONTH_FORMAT = "yyyy-MM"
 
 
 def _date_member(raw: Column) -> Column:
@@ -36,25 +35,16 @@ def parse_mixed_timestamp(raw: Column) -> Column:
 
 def to_extended_date(ts: Column) -> Column:
     """Render a time as ``{"$date":"YYYY-MM-DDTHH:MM:SSZ"}`` in whole seconds."""
-    return F.when(
-        ts.isNotNull(),
-        F.concat(F.lit('{"$date":"'), F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"), F.lit('Z"}')),
-    )
+    # Text from a cast is free of the session's zone; date_format goes through it.
+    text = ts.cast("string")
+    return F.concat(F.lit('{"$date":"'), F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit('Z"}'))
 
 
 def month_of(ts: Column) -> Column:
     """Calendar month 'YYYY-MM' of a TIMESTAMP_NTZ, with no zone shift."""
-    return F.date_format(ts, MONTH_FORMAT)
+    return F.substring(ts.cast("string"), 1, 7)
 
 
 def text_timestamp(ts: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS', with '.ffffff' (trailing zeros cut) only if non-zero."""
-    micros = F.pmod(F.unix_micros(ts.cast("timestamp")), F.lit(1_000_000))
-    frac = F.regexp_replace(F.lpad(micros.cast("string"), 6, "0"), "0+$", "")
-    return F.when(
-        ts.isNotNull(),
-        F.concat(
-            F.date_format(ts, "yyyy-MM-dd HH:mm:ss"),
-            F.when(micros != 0, F.concat(F.lit("."), frac)).otherwise(F.lit("")),
-        ),
-    )
+    return ts.cast("string")

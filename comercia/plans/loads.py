@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import time
+from datetime import datetime, timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -232,23 +233,19 @@ def sales_by_time_range_job(spark, root: str, start: str | None = None, end: str
     """Sale headers with start <= sale_timestamp < end, read from the month layout.
 
     The headers are stored one folder per month and the range read lists only
-    the folders of the months it spans. Without a range, the window is the
-    ``RECENT_DAYS`` days up to and including the latest sale second.
+    the folders of the months it spans. Without an end, the window reaches up to and
+    including the latest sale second; without a start, it has ``RECENT_DAYS`` days.
     """
     path = f"{new_run_dir(spark, 'sales-by-month')}/sale_header"
     L.layout_by_month(read_table(spark, root, "sale_header"), path)
-    if start is None or end is None:
+    if end is None:
         stored = spark.read.schema(sales_by_month_schema()).parquet(path)
-        bounds = stored.agg(
-            F.date_format(F.max("sale_timestamp") + F.expr("INTERVAL 1 SECOND"), "yyyy-MM-dd HH:mm:ss").alias("end"),
-            F.date_format(
-                F.max("sale_timestamp") + F.expr("INTERVAL 1 SECOND") - F.expr(f"INTERVAL {RECENT_DAYS} DAYS"),
-                "yyyy-MM-dd HH:mm:ss",
-            ).alias("start"),
-        ).first()
-        if bounds["end"] is None:
+        after_last = F.max("sale_timestamp") + F.expr("INTERVAL 1 SECOND")
+        end = stored.agg(after_last.cast("string").alias("end")).first()["end"]
+        if end is None:
             return stored.limit(0)
-        start, end = bounds["start"], bounds["end"]
+    if start is None:
+        start = str(datetime.fromisoformat(end) - timedelta(days=RECENT_DAYS))
     return L.read_sales_between(spark, path, start, end)
 
 

@@ -44,9 +44,10 @@ def round_trip_loss(
     # A document's lines are the sale's lines with a known product, in line order.
     known = receipt_line.join(product_catalog.select("product_id"), "product_id", "left_semi")
     positioned = renumber_within(known, ["sale_id"], ["line_number"], "pos")
-    return positioned.join(lost, ["sale_id", "pos"]).select(
-        "sale_id", "line_number", "product_id", "line_total"
-    )
+    columns = ["sale_id", "line_number", "product_id", "line_total"]
+    # Lines without a product never reach a document, so they are lost as well.
+    never_nested = receipt_line.join(product_catalog.select("product_id"), "product_id", "left_anti")
+    return positioned.join(lost, ["sale_id", "pos"]).select(columns).union(never_nested.select(columns))
 
 
 def round_trip_loss_job(spark, root: str) -> DataFrame:

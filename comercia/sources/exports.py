@@ -109,10 +109,10 @@ def write_copy_text(lines: DataFrame, out_dir: str) -> None:
 
 
 def timestamp_as_json(raw: Column) -> Column:
-    """A document time as JSON: an object when the text is a JSON object, else a string."""
+    """A document time as JSON: an object if the text is one with a ``$date``, else a string."""
     parsed = F.try_parse_json(raw)
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    return F.when(is_object, parsed).otherwise(raw.cast("variant"))
+    is_date = F.try_variant_get(parsed, "$['$date']", "string").isNotNull()
+    return F.when(is_date, parsed).otherwise(raw.cast("variant"))
 
 
 def json_lines(docs: DataFrame, collection: str) -> DataFrame:
