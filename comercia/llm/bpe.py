@@ -54,19 +54,24 @@ class MergeTrees:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where((self.pairs[at] == pair) & (right >= 0), self.rank_of[at] * width + place, NO_PAIR)
 
-    def merge(self, pieces: list[np.ndarray]) -> list[np.ndarray]:
-        """The final ids of pieces given as ids of their bytes."""
-        found: list[np.ndarray] = [np.empty(0)] * len(pieces)
-        widths = np.array([1 << len(p).bit_length() for p in pieces])
+    def merge(self, symbols: np.ndarray, sizes: np.ndarray) -> list[list[int]]:
+        """The final ids of pieces, whose bytes' ids follow one another in ``symbols``."""
+        found: list[list[int]] = [[]] * len(sizes)
+        starts = np.cumsum(sizes) - sizes
+        widths = 1 << np.frexp(sizes)[1].astype(np.int64)
         for width in np.unique(widths).tolist():
             rows = np.flatnonzero(widths == width)
             # At most about 2^22 cells are worked on at a time, however long the pieces are.
             for part in np.array_split(rows, -(-len(rows) * width >> 22) or 1):
-                grid = np.full((len(part), width), -1, dtype=np.int64)
-                for i, row in enumerate(part):
-                    grid[i, : len(pieces[row])] = pieces[row]
-                for row, ids in zip(part, self._merge_grid(grid), strict=True):
-                    found[row] = ids[ids >= 0]
+                filled = np.arange(width) < sizes[part, None]
+                grid = np.full(filled.shape, -1, dtype=np.int64)
+                grid[filled] = symbols[(starts[part, None] + np.arange(width))[filled]]
+                merged = self._merge_grid(grid)
+                ids = merged[merged >= 0].tolist()
+                end = 0
+                for row, count in zip(part.tolist(), (merged >= 0).sum(axis=1).tolist(), strict=True):
+                    found[row] = ids[end : end + count]
+                    end += count
         return found
 
     def _merge_grid(self, ids: np.ndarray) -> np.ndarray:
@@ -124,14 +129,11 @@ class Vocabulary:
 
     def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
         """Token ids of each word; a special token written in a word counts as that token."""
-        plan, pieces = [], []
+        plan: list[list[int]] = []
+        pieces: dict[str, int] = {}
 
         def add(piece: str) -> int:
-            raw = np.frombuffer(piece.encode(), dtype=np.uint8)
-            symbols = self.inner[raw]
-            symbols[-1] = self.last[raw[-1]]
-            pieces.append(symbols)
-            return -len(pieces)
+            return -1 - pieces.setdefault(piece, len(pieces))
 
         for word in words:
             if word.isascii() and word.isalpha():  # most words are one piece as they stand
@@ -145,8 +147,19 @@ class Vocabulary:
                 # Letter by letter, a final sigma has no lower case of its own.
                 parts += map(add, PIECE.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()))
             plan.append(parts)
-        merged = self.trees.merge(pieces)
-        return [tuple(chain.from_iterable([p] if p >= 0 else merged[-1 - p].tolist() for p in parts)) for parts in plan]
+        encoded = [piece.encode() for piece in pieces]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        raw = np.frombuffer(b"".join(encoded), dtype=np.uint8)
+        symbols = self.inner[raw]
+        ends = np.cumsum(sizes) - 1
+        symbols[ends] = self.last[raw[ends]]
+        merged = self.trees.merge(symbols, sizes)
+        return [
+            tuple(merged[-1 - parts[0]])
+            if len(parts) == 1 and parts[0] < 0
+            else tuple(chain.from_iterable([p] if p >= 0 else merged[-1 - p] for p in parts))
+            for parts in plan
+        ]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The tokens of each list, joined by spaces; the vocabulary names no other decoder."""
