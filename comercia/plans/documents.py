@@ -275,6 +275,12 @@ def unresolved_sales(
     return keyed.select("sale_id", F.explode(F.array_compact(reasons)).alias("reason"))
 
 
+def unreadable_times(ranked_sales: DataFrame) -> DataFrame:
+    """Sale documents whose time is given but cannot be read."""
+    unread = F.col("timestamp").isNotNull() & parse_mixed_timestamp(F.col("timestamp")).isNull()
+    return ranked_sales.where(unread).select("sale_id", "timestamp")
+
+
 def _known_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     ids = products.select(F.col("name").alias("product_name"), "product_id")
     return lines.join(ids, "product_name")
@@ -401,9 +407,7 @@ def normalize_sales(cat: Catalog, ranked_sales: DataFrame) -> Normalized:
         saleline=resolve_line_products(lines, cat.products),
         dropped_lines=dropped_lines(lines, cat.products),
         unresolved=unresolved_sales(ranked_sales, cat.store_lookup, cat.employee_lookup),
-        unreadable_times=ranked_sales.where(
-            F.col("timestamp").isNotNull() & parse_mixed_timestamp(F.col("timestamp")).isNull()
-        ).select("sale_id", "timestamp"),
+        unreadable_times=unreadable_times(ranked_sales),
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comercia.functions.text import one_line, title_words
+from comercia.operators import keys
 from comercia.operators.ids import with_batches
 from comercia.plans import quality
 from comercia.plans.documents import Normalized, normalize_catalog, normalize_sales, rank_sale_docs
@@ -47,6 +48,12 @@ NORMALIZED_KEYS: dict[str, list[str]] = {
     "sale": ["sale_id"],
     "saleline": ["sale_id", "line_number"],
 }
+NORMALIZED_REQUIRED: dict[str, tuple[str, ...]] = {
+    "store": ("name",),
+    "employee": ("first_name", "last_name"),
+    "customer": ("first_name", "last_name"),
+    "sale": ("sale_timestamp", "total_amount"),
+}
 NORMALIZED_TEXT_LIMITS = {
     "category": TEXT_LIMITS["product_category"],
     "product": TEXT_LIMITS["product_catalog"],
@@ -73,7 +80,8 @@ def _as_target(df: DataFrame, ddl: str) -> DataFrame:
 def load_relational_tables(spark: SparkSession, tables: dict[str, DataFrame], namespace: str) -> DataFrame:
     """Check keys, links and column limits, then create and fill the eight typed tables.
 
-    Nothing is written if a check finds a violation or a target table exists.
+    Nothing is written if a check finds a violation or a target table exists, and a fill
+    that fails leaves none of the tables.
     Returns (table_name, row_count) of the stored tables.
     """
     L.raise_if_any(
@@ -85,29 +93,32 @@ def load_relational_tables(spark: SparkSession, tables: dict[str, DataFrame], na
     )
     L.create_typed_tables(spark, namespace, L.TARGET_DDL)
     ordered = [(name, _as_target(tables[L.SOURCE_OF[name]], ddl)) for name, ddl in L.TARGET_DDL]
-    return L.fill_tables(spark, namespace, ordered)
+    try:
+        return L.fill_tables(spark, namespace, ordered)
+    except Exception:
+        L.drop_tables(spark, namespace, L.TARGET_DDL)
+        raise
 
 
-def validate_normalized(norm: Normalized) -> dict[str, DataFrame]:
-    """The checks a strict document load runs before writing anything.
+def document_checks(
+    tables: dict[str, DataFrame], unresolved: DataFrame, unreadable_times: DataFrame
+) -> dict[str, DataFrame]:
+    """The checks of normalized tables that are about to be written, a whole load or a batch.
 
     Ids the route assigns itself (dense ranks and renumbered lines) are unique by
     construction; the one key taken from the data is (store_id, product_id) of
     the inventory, which repeats when a store lists a product twice.
     """
-    from comercia.operators import keys
-
-    tables = norm.tables()
-    return {
-        "unresolved sales": norm.unresolved,
-        "unreadable sale times": norm.unreadable_times,
-        "primary keys": keys.check_primary_keys(
-            {"inventory": tables["inventory"]}, {"inventory": NORMALIZED_KEYS["inventory"]}
-        ),
-        "column limits": keys.check_column_types(
-            tables, NORMALIZED_KEYS, NORMALIZED_TEXT_LIMITS, NORMALIZED_DECIMAL_LIMITS
+    checks = {
+        "unresolved sales": unresolved,
+        "unreadable sale times": unreadable_times,
+        "column values": keys.check_column_types(
+            tables, NORMALIZED_KEYS, NORMALIZED_TEXT_LIMITS, NORMALIZED_DECIMAL_LIMITS, NORMALIZED_REQUIRED
         ),
     }
+    if "inventory" in tables:
+        checks["primary keys"] = keys.primary_key_violations(tables["inventory"], "inventory", NORMALIZED_KEYS["inventory"])
+    return checks
 
 
 def write_normalized(norm: Normalized, out_dir: str) -> DataFrame:
@@ -115,7 +126,7 @@ def write_normalized(norm: Normalized, out_dir: str) -> DataFrame:
 
     Returns (table_name, row_count) read back from the written tables.
     """
-    L.raise_if_any(validate_normalized(norm))
+    L.raise_if_any(document_checks(norm.tables(), norm.unresolved, norm.unreadable_times))
     spark = norm.sale.sparkSession
     written = list(norm.tables().items()) + [("dropped_lines", norm.dropped_lines)]
     for name, df in written:
