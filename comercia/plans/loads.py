@@ -21,6 +21,7 @@ from comercia.plans import quality
 from comercia.plans.documents import Normalized, normalize_catalog, normalize_sales, rank_sale_docs
 from comercia.schema import (
     DECIMAL_LIMITS,
+    FOREIGN_KEYS,
     PRIMARY_KEYS,
     RELATIONAL,
     RELATIONAL_ORDER,
@@ -179,7 +180,7 @@ def _relational(spark, root):
 
 
 def export_insert_script_job(spark, root: str) -> DataFrame:
-    """INSERT script of the eight tables, written as text files and returned by statement."""
+    """Script that creates and fills the eight tables, written as text files; its INSERT statements."""
     tables = _relational(spark, root)
     plan = [
         (L.SOURCE_OF[name], name, tables[L.SOURCE_OF[name]], PRIMARY_KEYS[L.SOURCE_OF[name]])
@@ -189,7 +190,8 @@ def export_insert_script_job(spark, root: str) -> DataFrame:
     script = exports.insert_script(plan)
     stored = f"{out_dir}/statements"
     script.write.mode("errorifexists").parquet(stored)
-    exports.write_insert_script(spark.read.parquet(stored), f"{out_dir}/script")
+    schema = exports.create_statements(L.TARGET_DDL, L.SOURCE_OF, PRIMARY_KEYS, FOREIGN_KEYS)
+    exports.write_insert_script(spark.read.parquet(stored), f"{out_dir}/script", schema)
     return spark.read.parquet(stored).select("table_name", "batch", "seq", "statement")
 
 

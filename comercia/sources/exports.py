@@ -66,18 +66,40 @@ def insert_script(
     return seq.select("table_name", "batch", "seq", "statement", "__table_ord")
 
 
-LAST_FOLDER = "zzzz_commit"
+def create_statements(
+    ddl: list[tuple[str, str]],
+    source_of: dict[str, str],
+    keys: dict[str, list[str]],
+    links: list[tuple[str, str, str, str]],
+) -> list[str]:
+    """CREATE TABLE statements in standard SQL, with primary and foreign keys, in the order of ``ddl``.
+
+    ``ddl`` has (table, columns); ``keys`` and ``links`` (child, column, parent, parent key)
+    name tables as ``source_of`` maps them.
+    """
+    target_of = {source: name for name, source in source_of.items()}
+    statements = []
+    for name, columns in ddl:
+        parts = [columns.replace("TIMESTAMP_NTZ", "TIMESTAMP"), f"PRIMARY KEY ({', '.join(keys[source_of[name]])})"]
+        for child, column, parent, parent_key in links:
+            if child == source_of[name]:
+                parts.append(f"FOREIGN KEY ({column}) REFERENCES {target_of[parent]} ({parent_key})")
+        statements.append(f"CREATE TABLE {name} ({', '.join(parts)});")
+    return statements
+
+
+FIRST_FOLDER, LAST_FOLDER = "0000_schema", "zzzz_commit"
 
 
-def write_insert_script(script: DataFrame, out_dir: str) -> None:
-    """Write one folder per table (``table=NNNN_name``) with its batches in order, then ``COMMIT;``.
+def write_insert_script(script: DataFrame, out_dir: str, schema: list[str]) -> None:
+    """Write ``BEGIN;`` and the ``schema`` statements, one folder per table with its batches in order, then ``COMMIT;``.
 
     One write for all tables: rows are range-partitioned on (folder, batch), so
     each task writes a contiguous, increasing run of batches and part numbers
     follow the ranges. Folder names and part files sort in replay order, and the
     closing folder ``table=zzzz_commit`` sorts after every table folder, so
     concatenating every file under ``out_dir`` in path order gives the whole
-    script.
+    script, which builds and fills the tables in an empty database.
     """
     folder = F.format_string("%04d_%s", F.col("__table_ord") + 1, F.col("table_name"))
     (
@@ -89,8 +111,9 @@ def write_insert_script(script: DataFrame, out_dir: str) -> None:
         .partitionBy("table")
         .text(out_dir)
     )
-    commit = script.sparkSession.createDataFrame([("COMMIT;",)], "statement string")
-    commit.coalesce(1).write.mode("errorifexists").text(f"{out_dir}/table={LAST_FOLDER}")
+    for name, text in ((FIRST_FOLDER, "\n".join(["BEGIN;", *schema])), (LAST_FOLDER, "COMMIT;")):
+        one_row = script.sparkSession.createDataFrame([(text,)], "statement string")
+        one_row.coalesce(1).write.mode("errorifexists").text(f"{out_dir}/table={name}")
 
 
 def copy_lines(df: DataFrame, table: str, key: list[str]) -> DataFrame:

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from comercia.plans.loads import clean_labels, sql_literals
-from comercia.schema import PRIMARY_KEYS, RELATIONAL_ORDER, SALE_DOC_JSON, STORE_DOC_JSON
+from comercia.schema import FOREIGN_KEYS, PRIMARY_KEYS, RELATIONAL_ORDER, SALE_DOC_JSON, STORE_DOC_JSON
 from comercia.sources import exports
 from comercia.sources.loads import SOURCE_OF, TARGET_DDL
 from comercia.sources.tables import read_table, read_tables
@@ -25,20 +25,20 @@ def tables(spark, small):
 def test_insert_script_replays_in_a_standard_database(spark, tables, tmp_path):
     plan = [(SOURCE_OF[t], t, tables[SOURCE_OF[t]], PRIMARY_KEYS[SOURCE_OF[t]]) for t, _ in TARGET_DDL]
     script = exports.insert_script(plan, batch_rows=100)
-    exports.write_insert_script(script, str(tmp_path / "script"))
+    schema = exports.create_statements(TARGET_DDL, SOURCE_OF, PRIMARY_KEYS, FOREIGN_KEYS)
+    exports.write_insert_script(script, str(tmp_path / "script"), schema)
     files = sorted(glob.glob(str(tmp_path / "script" / "*" / "part-*")))
     text = "".join(open(f, encoding="utf-8").read() for f in files)
     assert text.rstrip().endswith("COMMIT;")
     con = duckdb.connect()
-    con.execute("BEGIN")
-    for name, ddl in TARGET_DDL:
-        con.execute(f"CREATE TABLE {name} ({ddl.replace('TIMESTAMP_NTZ', 'TIMESTAMP')})")
     statements = [r.statement for r in script.orderBy("seq").collect()]
     assert [s.split(" ")[2] for s in statements] == sorted(
         [s.split(" ")[2] for s in statements], key=[t for t, _ in TARGET_DDL].index
     )
-    assert text == "".join(f"{stmt}\n" for stmt in statements) + "COMMIT;\n"
+    assert text == "".join(f"{stmt}\n" for stmt in ["BEGIN;", *schema, *statements, "COMMIT;"])
     con.execute(text)
+    links = con.execute("SELECT constraint_type, count(*) FROM duckdb_constraints() GROUP BY ALL").fetchall()
+    assert dict(links)["PRIMARY KEY"] == 8 and dict(links)["FOREIGN KEY"] >= 9
     for name, _ in TARGET_DDL:
         got = con.execute(f"SELECT * FROM {name}").fetchall()
         assert canon_rows(got) == canon_rows(tables[SOURCE_OF[name]].collect()), name
