@@ -134,14 +134,16 @@ def find_candidates(groups: pa.Table) -> pa.Table:
     """Links between groups of one meeting whose prefixes could belong to similar sets.
 
     Similar sets share 3/7 of their joint size. Beyond the prefix that ends first, they can
-    share no more than what follows it; the prefixes must make up for the rest.
+    share no more than what follows it; the prefixes must make up for the rest. Either may
+    end first, and the smaller set can have more left: 11 of 15 shingles, but 10 of 16.
     """
     overlaps = Overlaps(groups["prefix"])
     sizes = groups["n"].to_numpy()
+    left = sizes - prefix_length(sizes)
 
     def could_match(at: int) -> np.ndarray:
         larger = np.maximum(sizes, sizes[at])
-        needed = -(-3 * (sizes + sizes[at]) // 7) - (larger - prefix_length(larger))
+        needed = -(-3 * (sizes + sizes[at]) // 7) - np.maximum(left, left[at])
         return (overlaps.shared_with(at) >= np.maximum(needed, 1)) & (4 * np.minimum(sizes, sizes[at]) >= 3 * larger)
 
     pairs, names = spanning_pairs(len(sizes), could_match), groups["group"].to_numpy()

@@ -55,6 +55,17 @@ def test_components_equal_plain_comparison(spark, monkeypatch, block):
     assert got == plain_components({7 * i: t for i, t in enumerate(texts)})
 
 
+def test_pairs_with_more_left_after_the_smaller_prefix_are_linked(spark):
+    # Made-up pairs of 19 and 20 words: 15 and 16 shingles, 14 of them shared.
+    rows = []
+    for i in range(300):
+        words = [f"v{i}x{k}" for k in range(18)]
+        rows += [(2 * i, " ".join([*words, "a"])), (2 * i + 1, " ".join([*words, "b", "c"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()}
+    assert got == {i: (15 + i % 2, i - i % 2) for i in range(600)}
+
+
 def test_one_of_each_stays(spark):
     rows = [(5, "a b c d e f"), (3, "a b c d e f"), (9, "a b c d e f"), (1, "x y"), (2, None), (4, ""), (None, "x y"), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
