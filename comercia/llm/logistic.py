@@ -6,9 +6,15 @@ import numpy as np
 
 
 class Logistic:
-    """Weights over standardised features; ``score`` gives the probability of label 1."""
+    """Weights over standardised features; ``score`` gives the probability of label 1.
 
-    def __init__(self, features: np.ndarray, labels: np.ndarray, ridge: float = 1e-3, steps: int = 25):
+    ``counts`` tells how many rows each row stands for, by default one.
+    """
+
+    def __init__(
+        self, features: np.ndarray, labels: np.ndarray, ridge: float = 1e-3, steps: int = 25, counts: np.ndarray | None = None
+    ):
+        counts = np.ones(len(features)) if counts is None else counts / counts.mean()
         self.mean = features.mean(axis=0)
         self.scale = features.std(axis=0) + 1e-9
         x = self._inputs(features)
@@ -17,8 +23,8 @@ class Logistic:
         keep_small[-1] = 1e-6
         for _ in range(steps):  # Newton's method; the ridge keeps it finite when a line parts the labels
             p = self._squash(x @ self.weights)
-            slope = x.T @ (labels - p) - keep_small * self.weights
-            bend = (x * (p * (1 - p))[:, None]).T @ x + np.diag(keep_small)
+            slope = x.T @ (counts * (labels - p)) - keep_small * self.weights
+            bend = (x * (counts * p * (1 - p))[:, None]).T @ x + np.diag(keep_small)
             self.weights += np.clip(np.linalg.solve(bend, slope), -4, 4)
 
     def _inputs(self, features: np.ndarray) -> np.ndarray:

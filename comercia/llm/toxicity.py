@@ -33,14 +33,21 @@ def fold(doc_id: str = "doc_id") -> Column:
 
 
 def sample_labels(labels: DataFrame, toxic_rows: int, ordinary_rows: int) -> DataFrame:
-    """Labelled ids for learning, at most so many of each class, the same in every run."""
+    """Labelled ids for learning, at most so many of each class, the same in every run.
+
+    ``stands_for`` is the number of labelled ids of its class for each one taken.
+    """
     usable = (
         labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & training_row("doc_id", FOLDS, HELD_OUT))
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("int").alias("toxic"))
     )
+    sizes = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     parts = [
-        usable.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+        usable.where(F.col("toxic") == toxic)
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(rows)
+        .withColumn("stands_for", F.lit(max(1.0, sizes.get(toxic, 0) / rows)))
         for toxic, rows in ((1, toxic_rows), (0, ordinary_rows))
     ]
     return parts[0].unionByName(parts[1])
@@ -126,7 +133,8 @@ def score_toxicity(
 
     Only texts are scored; labels only teach. The models learn from at most ``toxic_rows``
     and ``ordinary_rows`` labelled documents outside the held-out fifth. A quarter of them
-    is kept from the counts and calibrates the score. Null and empty texts have no
+    is kept from the counts and calibrates the score, each class weighing as much as it does
+    among all labels. Null and empty texts have no
     evidence and get the score of that. If either class has no labelled document, every
     score is 0. Repeated rows are scored alike; other columns are ignored.
     """
@@ -142,12 +150,12 @@ def score_toxicity(
         )
     tables = spark.sparkContext.broadcast(likelihood_ratios(counts, stem, margin))
     # In tiny tables the calibration rows may lack a class; then all rows calibrate.
-    seen = gather_evidence(sample, tables, stem).join(sample.select("doc_id", "toxic"), "doc_id")
+    seen = gather_evidence(sample, tables, stem).join(sample.select("doc_id", "toxic", "stands_for"), "doc_id")
     rows = seen.withColumn("calibrates", fold() == CALIBRATION).drop("doc_id", "held_out").toPandas()
     if rows[rows["calibrates"]]["toxic"].nunique() == 2:
         rows = rows[rows["calibrates"]]
     features = ["evidence", "strongest"]
-    model = Logistic(rows[features].to_numpy(), rows["toxic"].to_numpy())
+    model = Logistic(rows[features].to_numpy(), rows["toxic"].to_numpy(), counts=rows["stands_for"].to_numpy())
     logit = F.lit(float(model.weights[-1]))
     for name, mean, scale, weight in zip(features, model.mean, model.scale, model.weights, strict=False):
         logit += (F.col(name) - float(mean)) / float(scale) * float(weight)

@@ -51,6 +51,20 @@ def test_filter_keeps_columns_and_clean_rows(tables):
     assert {600, 601, 602} <= ids and 480 <= len(ids) <= 520
 
 
+def test_scores_follow_the_share_of_toxic_labels_not_of_the_sample(spark):
+    draw = random.Random(5)
+    # Made-up texts: a third has the word "gruk", and three in ten of those are labelled toxic.
+    rows = []
+    for i in range(3000):
+        words = draw.choices(["balo", "mine", "rusa", "tivo", "lomi", "saba"], k=30)
+        rows.append((i, " ".join(words + ["gruk"] * (i % 3 == 0)), int(i % 3 == 0 and draw.random() < 0.3)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = score_toxicity(table.drop("toxic"), table.drop("text"), toxic_rows=200, ordinary_rows=200, margin=0.1).collect()
+    marked = [r.score for r in got if r.doc_id % 3 == 0]
+    assert 0.2 < sum(marked) / len(marked) < 0.4
+    assert not any(r.predicted for r in got)
+
+
 def test_without_labels_nothing_is_toxic(tables):
     docs, labels = tables
     assert score_toxicity(docs, labels.where("false")).where("score > 0 or predicted = 1").count() == 0
