@@ -1,12 +1,12 @@
 """Scoring texts with a log-bilinear neural language model.
 
-The model predicts a word's class from the class of the word before. Each frequent word
-is a class of its own, and the others are grouped by their last letters. Both have
-vectors, and a pair's score is bilinear in them. Noise-contrastive estimation fits the
-vectors to the pairs of all training documents, which Spark counts: the counts hold all
-that the objective asks of the texts, so fitting needs no sample of them. One matrix
-product then gives every normalised log-probability. Inside a group, words have their
-smoothed share of the group's count.
+The model predicts a word's class from the class of the word before. Each word seen often
+enough to learn from is a class of its own, so their number grows with the texts; the
+others are grouped by their last letters. All have vectors, and a pair's score is bilinear
+in them. Spark counts the pairs of all training documents, which hold all that the
+objective asks of the texts. Noise-contrastive estimation fits the vectors to parts of the
+pairs side by side, and the results are averaged, several times over. Inside a group,
+words have their smoothed share of the group's count.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ def count_words(texts: DataFrame, remembered: int = 500_000) -> DataFrame:
 
 @dataclass
 class Lexicon:
-    """Bounded tables about the most frequent words, and what scoring needs of the rest.
+    """Tables about the most frequent words, and what scoring needs of the rest.
 
     Classes are the first ``own`` words, then the groups, then the end of a text, which
     also stands before its first word.
@@ -72,6 +72,7 @@ class Lexicon:
     counts: np.ndarray
     classes: np.ndarray
     own: int
+    families: np.ndarray  # the group that each class is, or would be in by its ending
     group_totals: np.ndarray  # log10 of words and kinds in each group, and one for the unseen
 
     @property
@@ -90,79 +91,213 @@ class Lexicon:
 
 def build_lexicon(words: DataFrame, frequent: int, own: int) -> Lexicon:
     """Take the ``frequent`` most frequent words to the driver; the first ``own`` become classes."""
-    top = words.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
+    top = words.orderBy(F.desc("n"), "word").limit(max(frequent, own)).toPandas()
     own = min(own, len(top))
     totals = words.groupBy("group").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).toPandas()
     sizes = np.zeros(GROUPS)
     sizes[totals["group"]] = totals["n"] + totals["kinds"]
     np.subtract.at(sizes, top["group"][:own], top["n"][:own] + 1)
     classes = np.concatenate([np.arange(own), own + top["group"][own:]]).astype(np.int64)
+    families = np.concatenate([top["group"][:own], np.arange(GROUPS + 1)]).astype(np.int64)
     names = [bytes(w) for w in top["word"]]
-    return Lexicon(dict(zip(names, range(len(names)), strict=True)), top["n"].to_numpy(np.float64), classes, own, np.log10(sizes + 1))
+    places = dict(zip(names, range(len(names)), strict=True))
+    return Lexicon(places, top["n"].to_numpy(np.float64), classes, own, families, np.log10(sizes + 1))
 
 
-def count_pairs(texts: DataFrame, lexicon, size: int) -> np.ndarray:
-    """How often each class follows each other one, over all rows of ``texts``."""
+def count_pairs(texts: DataFrame, lexicon) -> DataFrame:
+    """``before, after, n``: how often each class follows each other one, over all rows of ``texts``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Lexicon(**lexicon.value)
-        found = np.zeros(size * size, dtype=np.int64)
+        pending, held = [], 0
+
+        def flush() -> pa.RecordBatch:
+            pairs, n = np.unique(np.concatenate([np.empty(0, np.int64), *pending]), return_counts=True)
+            pending.clear()
+            columns = [pa.array((pairs >> 32).astype(np.int32)), pa.array(pairs.astype(np.int32)), pa.array(n.astype(np.int64))]
+            return pa.RecordBatch.from_arrays(columns, ["before", "after", "n"])
+
         for batch in batches:
-            pending, held = [], 0
-            for i, text in enumerate(batch["text"]):
+            for text in batch["text"]:
                 classes = np.append(known.look_up(split(text.as_py()))[1], known.end)
-                pending.append(np.append(known.end, classes[:-1]) * size + classes)
+                pending.append((np.append(known.end, classes[:-1]) << 32) + classes)
                 held += len(classes)
-                if held > 2_000_000 or i == batch.num_rows - 1:
-                    found += np.bincount(np.concatenate(pending), minlength=size * size)
-                    pending, held = [], 0
-        pairs = np.flatnonzero(found)
-        for at in range(0, len(pairs), 100_000):
-            part = pairs[at : at + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(found[part])], ["pair", "n"])
-
-    counted = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(size * size)
-    table[counted["pair"]] = counted["n"]
-    return table.reshape(size, size)
+                if held > 4_000_000:
+                    yield flush()
+                    held = 0
+        yield flush()
 
+    counted = texts.select("text").mapInArrow(count, "before int, after int, n long")
+    return counted.groupBy("before", "after").agg(F.sum("n").alias("n"))
 
-def fit_model(
-    pairs: np.ndarray, width: int = 40, noise: int = 20, steps: int = 250, rate: float = 0.05, prior: float = 200.0
-) -> np.ndarray:
-    """Log10-probability of each class after each other one.
 
-    The noise words of the estimation follow the single-word frequencies. Their part of the
-    objective is taken in expectation, so that no words are drawn and reruns agree. After
-    contexts seen less than about ``prior`` times, single-word frequencies weigh more.
+@dataclass
+class PairModel:
+    """Vectors of all classes, and what turns their products into probabilities."""
+
+    context: np.ndarray
+    word: np.ndarray
+    bias: np.ndarray
+    alone: np.ndarray  # single-class frequencies
+    before: np.ndarray  # how often each class was seen as a context
+    trust: np.ndarray  # how much the vectors weigh after each context, against single frequencies
+    norm: np.ndarray  # log of the sum over all classes after each context
+    family: np.ndarray  # classes of one family learn together, and each by itself
+
+    def log_sums(self, start: int, stop: int) -> np.ndarray:
+        """``norm`` of some contexts."""
+        scores = self.context[start:stop] @ self.word.T + (self.bias + np.log(self.alone)).astype(np.float32)
+        top = scores.max(axis=1, keepdims=True)
+        return np.log(np.exp(scores - top).sum(axis=1, dtype=np.float64)) + top[:, 0]
+
+    def score(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Log10-probability of each class in ``after`` where the one in ``before`` precedes."""
+        found = np.empty(len(after))
+        for at in range(0, len(after), 20_000):
+            c, w = before[at : at + 20_000], after[at : at + 20_000]
+            ratio = np.exp(np.einsum("ij,ij->i", self.context[c], self.word[w]) + self.bias[w] - self.norm[c])
+            found[at : at + 20_000] = np.log10(self.alone[w] * (self.trust[c] * ratio + 1 - self.trust[c]))
+        return found
+
+
+def _add_by(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, which are sorted, and the sum of the rows of each."""
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[starts], np.add.reduceat(rows, starts, axis=0)
+
+
+def descend(
+    model: PairModel, pairs: np.ndarray, seed: int, rate: float, noise: int = 20, drawn: int = 512, batch: int = 100_000, steps: int = 40, still: float = 1e-8
+) -> list[np.ndarray]:
+    """New vectors and biases after one pass or more over ``pairs``, rows of before, after and n.
+
+    Noise-contrastive estimation tells each pair from ``noise`` words drawn by their frequency.
+    A batch shares its draw; few classes are all taken, each by its frequency.
     """
-    size = len(pairs)
-    alone = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * size)
-    before = pairs.sum(axis=1, keepdims=True)
+    before, after, n = pairs[:, np.lexsort(pairs[1::-1])]
     # Rare contexts count a little more than their share, or they would hardly be learned.
-    weight = 1 / np.sqrt(before + 50)
-    data = (pairs * weight / (before * weight).sum().clip(1)).astype(np.float32)
-    drawn = (data.sum(axis=1, keepdims=True) * noise * alone).astype(np.float32)
+    weight = (n / np.sqrt(model.before[before] + 50)).astype(np.float32)
+    draw = np.random.default_rng(seed)
+    parts = np.array_split(draw.permutation(len(n)), -(-len(n) // batch))
+    # The last column of words is their bias; that of contexts stays one.
+    context = np.column_stack([model.context, np.ones(len(model.bias), np.float32)])
+    word = np.column_stack([model.word, model.bias])
+    # Words seen little stay near what their family has learned.
+    families = model.family.max() + 1
+    squares = [np.full(context.shape, still, np.float32), np.full(word.shape, still, np.float32)]
+    shared = [np.full((families, v.shape[1]), 1e-12, np.float32) for v in (context, word)]
+    kin = np.argsort(model.family, kind="stable")
+    ends = np.cumsum(model.alone)
+    for step in range(max(steps, len(parts))):
+        at = np.sort(parts[step % len(parts)])
+        b, a, data = before[at], after[at], weight[at] / weight[at].sum()
+        c, w = context[b], word[a]
+        pull = data * (1 - 1 / (1 + noise * np.exp(-np.clip(np.einsum("ij,ij->i", c, w), -30, 30))))
+        contexts, up = _add_by(b, pull[:, None] * w)
+        by_word = np.argsort(a, kind="stable")
+        words, toward = _add_by(a[by_word], (pull[:, None] * c)[by_word])
+        if len(ends) <= drawn:
+            others, share = np.arange(len(ends)), model.alone
+        else:
+            others, times = np.unique(np.searchsorted(ends, draw.random(drawn) * ends[-1]), return_counts=True)
+            share = times / drawn
+        mass = np.add.reduceat(data, np.searchsorted(b, contexts))
+        c, w = context[contexts], word[others]
+        push = (noise * mass[:, None] * share.astype(np.float32)) / (1 + noise * np.exp(-np.clip(c @ w.T, -30, 30)))
+        up -= push @ w
+        up[:, -1] = 0
+        slopes = [np.zeros_like(context), np.zeros_like(word)]
+        slopes[0][contexts] = up
+        slopes[1][words] = toward
+        slopes[1][others] -= push.T @ c
+        for values, g, sums, together in zip((context, word), slopes, squares, shared, strict=True):
+            names, all_of = _add_by(model.family[kin], g[kin])
+            together[names] += all_of * all_of
+            sums += g * g
+            values += rate * (g / np.sqrt(sums) + (all_of / np.sqrt(together[names]))[np.searchsorted(names, model.family)])
+    return [context[:, :-1], word[:, :-1], word[:, -1]]
+
+
+def fit_model(
+    pairs: DataFrame, family: np.ndarray, width: int = 40, rounds: int = 4, rate: float = 0.05, prior: float = 10.0, part: int = 4_000_000
+) -> PairModel:
+    """Fit vectors of all classes to ``pairs``, counts of classes ``before`` and ``after``.
+
+    Each round learns from all pairs, in tasks of about ``part`` pairs that start from the same
+    vectors. A class then has the mean of what the tasks found, weighted by how often each saw
+    it. Draws are seeded. After contexts seen less than about ``prior`` times, single-class
+    frequencies weigh more.
+    """
+    spark, size = pairs.sparkSession, len(family)
+    seen, rows = {}, 0
+    for side in ("before", "after"):
+        found = pairs.groupBy(side).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("rows")).toPandas()
+        seen[side] = np.bincount(found[side], found["n"], size)
+        rows = int(found["rows"].sum())
+    alone = (seen["after"] + 0.5) / (seen["after"].sum() + 0.5 * size)
     draw = np.random.default_rng(1)
-    values = [draw.normal(0, 0.1, (size, width)), draw.normal(0, 0.1, (size, width)), np.zeros(size)]
-    values = [v.astype(np.float32) for v in values]
-    means, squares = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
-    for step in range(1, steps + 1):
-        context, word, bias = values
-        # The score of a pair starts at its word's frequency; noise is told apart by the rest.
-        real = 1 / (1 + noise * np.exp(-np.clip(context @ word.T + bias, -30, 30)))
-        slope = data * (1 - real) - drawn * real
-        slopes = [slope @ word - 1e-6 * context, slope.T @ context - 1e-6 * word, slope.sum(axis=0)]
-        for v, m, s, g in zip(values, means, squares, slopes, strict=True):
-            m += 0.1 * (g - m)
-            s += 0.01 * (g * g - s)
-            v += rate * min(1, 2 - 2 * step / steps) * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-10)
-    context, word, bias = (v.astype(np.float64) for v in values)
-    scores = context @ word.T + bias + np.log(alone)
-    chances = np.exp(scores - scores.max(axis=1, keepdims=True))
-    chances /= chances.sum(axis=1, keepdims=True)
-    trust = before / (before + prior)
-    return np.log10(trust * chances + (1 - trust) * alone)
+    context, word = (draw.normal(0, 0.1, (family.max() + 1, width)).astype(np.float32)[family] for _ in range(2))
+    trust = seen["before"] / np.maximum(seen["before"] + prior, 1)
+    model = PairModel(context, word, np.zeros(size, np.float32), alone, seen["before"], trust, np.zeros(size), family)
+    parts = pairs.select("before", "after", "n").coalesce(max(1, -(-rows // part)))
+    height = 4096
+
+    def average(found: pa.Table) -> pa.Table:
+        tables = [np.frombuffer(v.as_py(), np.float32).reshape(-1, 2 * width + 3) for v in found["values"]]
+        mean = np.zeros((len(tables[0]), 2 * width + 1))
+        for at, weight in ((slice(0, width), -2), (slice(width, None), -1)):
+            total = sum(t[:, weight] for t in tables)
+            mean[:, at] = sum(t[:, :-2][:, at] * t[:, weight, None] for t in tables) / total[:, None]
+        return pa.table({"at": found["at"][:1], "values": pa.array([mean.astype(np.float32).tobytes()], pa.binary())})
+
+    for step in range(rounds):
+        shared = spark.sparkContext.broadcast(vars(model))
+
+        def learn(batches: Iterator[pa.RecordBatch], shared=shared, step=step) -> Iterator[pa.RecordBatch]:
+            known = PairModel(**shared.value)
+            weights = np.full((2, size), 1e-3)
+            held, some = [], False
+
+            def descend_held() -> None:
+                found = np.concatenate(held, axis=1)
+                held.clear()
+                known.context, known.word, known.bias = descend(known, found, step, rate * (1 - step / rounds))
+                for k in range(2):
+                    weights[k] += np.bincount(found[k], found[2], size)
+
+            for batch in batches:
+                if batch.num_rows:
+                    some = True
+                    held.append(np.array([c.to_numpy().astype(np.int64) for c in batch.columns]))
+                    if sum(h.shape[1] for h in held) >= 2 * part:
+                        descend_held()
+            if held:
+                descend_held()
+            if some:
+                values = np.column_stack([known.context, known.word, known.bias, *weights]).astype(np.float32)
+                for at in range(0, size, height):
+                    block = pa.array([values[at : at + height].tobytes()], pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), block], ["at", "values"])
+
+        kind = "at long, values binary"
+        for row in parts.mapInArrow(learn, kind).groupBy("at").applyInArrow(average, kind).collect():
+            values = np.frombuffer(row["values"], np.float32).reshape(-1, 2 * width + 1)
+            at = slice(row["at"], row["at"] + len(values))
+            model.context[at], model.word[at], model.bias[at] = values[:, :width], values[:, width:-1], values[:, -1]
+        shared.unpersist()
+
+    shared = spark.sparkContext.broadcast(vars(model))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = PairModel(**shared.value)
+        for batch in batches:
+            for at in batch["id"].to_pylist():
+                sums = known.log_sums(at, at + 64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(at, at + len(sums))), pa.array(sums)], ["id", "norm"])
+
+    sums = spark.range(0, size, 64, -(-size // 4096)).mapInArrow(add_up, "id long, norm double").toPandas()
+    model.norm[sums["id"]] = sums["norm"]
+    return model
 
 
 SCORED = "row long, doc_id long, n_tokens long, n_frequent long, counts double, model double, rare array<binary>"
@@ -172,8 +307,8 @@ def score_frequent(rows: DataFrame, shared) -> DataFrame:
     """What the broadcast tables tell of each text; ``rare`` has the words that they lack."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields, table = shared.value
-        lexicon = Lexicon(**fields)
+        fields, fitted = shared.value
+        lexicon, model_of = Lexicon(**fields), PairModel(**fitted)
         log_counts = np.append(np.log10(lexicon.counts + 1), 0.0)  # the last is for place -1
         # Inside a group a word has its share of the group; a class of its own has all.
         shares = np.concatenate([np.zeros(lexicon.own), -lexicon.group_totals, [0.0]])
@@ -186,7 +321,8 @@ def score_frequent(rows: DataFrame, shared) -> DataFrame:
                     places, classes, rare = lexicon.look_up(words)
                     before = np.append(lexicon.end, classes)
                     counts = log_counts[places]
-                    model = table[before, np.append(classes, lexicon.end)].sum() + shares[classes].sum() + counts[classes >= lexicon.own].sum()
+                    pairs = model_of.score(before, np.append(classes, lexicon.end)).sum()
+                    model = pairs + shares[classes].sum() + counts[classes >= lexicon.own].sum()
                     found.append((len(words) + 1, len(words) - len(rare), counts.sum(), model, rare))
                 columns = [list(c) for c in zip(*found, strict=True)]
                 kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
@@ -196,27 +332,28 @@ def score_frequent(rows: DataFrame, shared) -> DataFrame:
     return rows.mapInArrow(score, SCORED)
 
 
-def score_texts(docs: DataFrame, frequent: int = 80_000, own: int = 600) -> DataFrame:
+def score_texts(docs: DataFrame, frequent: int = 80_000, own: int | None = None, least: int = 50) -> DataFrame:
     """Score every whole text, learning from those outside the held-out seventh.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for
     each row. A text's tokens are its words and one end. ``base_score`` is its
     log10-probability by single words with add-one smoothing, ``score`` that by the model.
-    ``n_known`` tokens occur in training texts. Only the ``frequent`` most frequent words
-    are broadcast; counts of all others are joined. A null text is empty: one end. Without
+    ``n_known`` tokens occur in training texts. Words seen ``least`` times in them have vectors
+    of their own, or the ``own`` most frequent if given. These and the ``frequent`` most
+    frequent words are broadcast; counts of all others are joined. A null text is empty: one end. Without
     training documents nothing is known, and the model is uniform over classes. Repeated
     rows are scored each, and other columns ignored.
     """
     spark = docs.sparkSession
     train = docs.where(training_row("doc_id", FOLDS, HELD_OUT))
     words = staged(count_words(train), "word-counts")
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("kinds")).first()
-    lexicon = build_lexicon(words, frequent, own)
-    size = lexicon.end + 1
-    pairs = count_pairs(train, spark.sparkContext.broadcast(vars(lexicon)), size)
-    ends = int(pairs[:, lexicon.end].sum())
+    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("kinds"), F.count_if(F.col("n") >= least).alias("own")).first()
+    lexicon = build_lexicon(words, frequent, total["own"] if own is None else own)
+    pairs = staged(count_pairs(train, spark.sparkContext.broadcast(vars(lexicon))), "class-pairs")
+    model = fit_model(pairs, lexicon.families)
+    ends = int(model.before[lexicon.end])  # as many texts begin as end
     tokens, kinds = total["n"] + ends, total["kinds"] + (ends > 0)
-    shared = spark.sparkContext.broadcast((vars(lexicon), fit_model(pairs)))
+    shared = spark.sparkContext.broadcast((vars(lexicon), vars(model)))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
     scored = staged(score_frequent(rows, shared), "frequent-words")
     rare = (

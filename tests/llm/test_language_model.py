@@ -40,13 +40,25 @@ def test_base_scores_and_counts(spark, frequent):
     assert len(unseen) > 10 and sum(r.score for r in unseen) > sum(r.base_score for r in unseen) + 5 * len(unseen)
 
 
-def test_model_learns_a_normalised_distribution():
+def test_model_learns_a_normalised_distribution(spark):
     pairs = np.array([[0, 900, 100], [500, 0, 500], [50, 50, 900]])
-    found = 10 ** fit_model(pairs, width=3, prior=0)
+    before, after = np.indices((3, 3)).reshape(2, -1)
+    rows = [(int(b), int(a), int(pairs[b, a])) for b, a in zip(before, after, strict=True) if pairs[b, a]]
+    table = spark.createDataFrame(rows, "before int, after int, n long")
+    found = 10 ** fit_model(table, np.arange(3), width=3, prior=0).score(before, after).reshape(3, 3)
     assert found.sum(axis=1) == pytest.approx([1, 1, 1])
     assert found == pytest.approx(pairs / 1000, abs=0.05)
 
 
+def test_all_words_seen_often_have_vectors(spark):
+    draw = random.Random(8)
+    # Made-up texts of 40 subjects with 40 words each, all of one ending.
+    rows = [(i, " ".join(f"s{i % 40}w{draw.randrange(40)}ing" for _ in range(150))) for i in range(1400)]
+    got = [r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.held_out]
+    gain = sum(r.score - r.base_score for r in got) / sum(r.n_tokens for r in got)
+    assert gain > 0.8  # a word's subject tells 1.6 of the next word's 3.2
+
+
 def test_tables_without_training_texts(spark):
     docs = spark.createDataFrame([(i, "a b") for i in range(60) if zlib.crc32(str(i).encode()) % 7 == 2], "doc_id long, text string")
     rows = score_texts(docs).collect()
