@@ -1,11 +1,11 @@
 """Gap-free ids in a given order, and load batches cut from them.
 
-A global ``row_number()`` without ``partitionBy`` runs in one task. Here rows are
-split into range buckets of the leading order column; each bucket is counted, a
-running sum over the (small, bounded) bucket table gives each bucket's offset, and
-a ``row_number`` inside each bucket plus that offset gives the global rank. Only
-the bucket table is broadcast, and its size is bounded by the bucket count chosen
-from the row count.
+A global ``row_number()`` without ``partitionBy`` runs in one task, so only tables of a
+bounded size are numbered that way. Larger ones are cut into ranges at quantiles of the
+whole order key, which Spark samples, so a few far-off or frequent leading values don't fill
+one range. The sorted ranges are written once; a row's id is its place in its range plus the
+number of rows in the ranges before. These counts are the only table that is broadcast, and
+there are never more than ``MAX_RANGES``.
 """
 
 from __future__ import annotations
@@ -13,69 +13,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 2_000_000
+from comercia.session import new_run_dir
+
+ROWS_PER_RANGE = 2_000_000
+MAX_RANGES = 10_000
+# monotonically_increasing_id() has the partition's number above this bit, the row's place below.
+PLACE_BITS = 33
 
 
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def store_in_ranges(df: DataFrame, order_by: list[str], ranges: int) -> DataFrame:
+    """``df`` cut into ``ranges`` parts by quantiles of ``order_by``, written and read back.
+
+    Adds ``__range``, which rises with the order, and ``__place``, the row's place in its range
+    from 0.
+    """
+    at = F.monotonically_increasing_id()
+    placed = (
+        df.repartitionByRange(ranges, *map(_q, order_by))
+        .sortWithinPartitions(*map(_q, order_by))
+        .withColumns({"__range": F.shiftright(at, PLACE_BITS), "__place": at.bitwiseAND((1 << PLACE_BITS) - 1)})
+    )
+    path = new_run_dir(df.sparkSession, "ranked")
+    placed.write.parquet(path)
+    return df.sparkSession.read.schema(placed.schema).parquet(path)
+
+
 def with_dense_ids(
     df: DataFrame,
     order_by: list[str],
     name: str,
     *,
     unique_key: bool = False,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
-    """Add ``name`` = 1-based rank of each row in ``order_by`` order, without gaps.
+    """Add ``name`` = 1-based rank of each row in ``order_by`` order, without gaps, nulls first.
 
-    ``order_by[0]`` must be an integral column; the order columns together must be
-    unique so that the ranking is deterministic. With ``unique_key=True`` the first
-    column alone is unique, and when its values are already consecutive the rank
-    is computed without a shuffle.
+    The order columns together must be unique so that the ranking is deterministic. With
+    ``unique_key=True`` the table has one order column, an integral one without repeats, and
+    when its values are already consecutive the rank is computed without a shuffle.
     """
-    lead = order_by[0]
-    stats = df.agg(
-        F.min(lead).alias("lo"),
-        F.max(lead).alias("hi"),
-        F.count(F.lit(1)).alias("n"),
-        F.count(lead).alias("nn"),
-    ).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    if n <= 1:
-        return df.withColumn(name, F.lit(1).cast("long"))
-    if lo is None:
-        # Every leading value is null, so the order is that of the other columns.
-        if len(order_by) == 1:
-            raise ValueError(f"{n} rows share a null {lead}; the order is not unique")
-        return with_dense_ids(df, order_by[1:], name, rows_per_bucket=rows_per_bucket)
-    if unique_key and len(order_by) == 1 and stats["nn"] == n and hi - lo + 1 == n:
-        return df.withColumn(name, (F.col(lead) - F.lit(lo) + F.lit(1)).cast("long"))
-
-    buckets = max(1, -(-n // rows_per_bucket))
-    width = max(1, (hi - lo) // buckets + 1)
-    bucket = F.coalesce(F.expr(f"({_q(lead)} - {lo}) div {width}"), F.lit(-1))
-    tagged = df.withColumn("__bucket", bucket)
-    offsets = (
-        tagged.groupBy("__bucket")
-        .agg(F.count(F.lit(1)).alias("__rows"))
-        .withColumn(
-            "__offset",
-            F.coalesce(
-                F.sum("__rows").over(
-                    Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .select("__bucket", "__offset")
-    )
-    w = Window.partitionBy("__bucket").orderBy(*order_by)
+    lead = F.col(_q(order_by[0]))
+    wanted = [F.count(F.lit(1)).alias("n"), F.count(lead).alias("filled")]
+    if unique_key:
+        wanted += [F.min(lead).alias("lo"), F.max(lead).alias("hi")]
+    stats = df.agg(*wanted).first()
+    n = stats["n"]
+    if len(order_by) == 1 and n - stats["filled"] > 1:
+        raise ValueError(f"{n - stats['filled']} rows share a null {order_by[0]}; the order is not unique")
+    if unique_key and n and stats["filled"] == n and stats["hi"] - stats["lo"] + 1 == n:
+        return df.withColumn(name, (lead - F.lit(stats["lo"]) + F.lit(1)).cast("long"))
+    if n <= rows_per_range:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*map(_q, order_by))).cast("long"))
+
+    stored = store_in_ranges(df, order_by, min(MAX_RANGES, -(-n // rows_per_range)))
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored.groupBy("__range").count().select("__range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__start"))
     return (
-        tagged.join(F.broadcast(offsets), "__bucket")
-        .withColumn(name, (F.col("__offset") + F.row_number().over(w)).cast("long"))
-        .drop("__bucket", "__offset")
+        stored.join(F.broadcast(starts), "__range")
+        .withColumn(name, (F.col("__start") + F.col("__place") + 1).cast("long"))
+        .drop("__range", "__place", "__start")
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from comercia.functions.text import copy_field, key_text, sql_literal
-from comercia.operators.ids import with_batches, with_dense_ids
+from comercia.operators.ids import with_batches
 from comercia.operators.nesting import collect_ordered
 
 INSERT_BATCH_ROWS = 1000
@@ -53,17 +53,24 @@ def insert_script(
     """Statements of several tables, given in load order as (name, target, df, key).
 
     Returns (table_name, batch, seq, statement) with ``seq`` the 1-based position
-    of the statement in the whole script.
+    of the statement in the whole script: its batch, after the batches of the tables before.
     """
+    counts = reduce(
+        DataFrame.unionByName,
+        [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("at"), "n") for i, (_, _, df, _) in enumerate(tables)],
+    )
+    batches = {r["at"]: -(-r["n"] // batch_rows) for r in counts.collect()}
     frames = [
         insert_statements(df, target, key, batch_rows).select(
-            F.lit(target).alias("table_name"), F.lit(i).alias("__table_ord"), "batch", "statement"
+            F.lit(target).alias("table_name"),
+            "batch",
+            (F.col("batch") + sum(batches[k] for k in range(i)) + 1).alias("seq"),
+            "statement",
+            F.lit(i).alias("__table_ord"),
         )
         for i, (_, target, df, key) in enumerate(tables)
     ]
-    union = reduce(lambda a, b: a.unionByName(b), frames)
-    seq = with_dense_ids(union, ["__table_ord", "batch"], "seq")
-    return seq.select("table_name", "batch", "seq", "statement", "__table_ord")
+    return reduce(DataFrame.unionByName, frames)
 
 
 def create_statements(

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from comercia.operators.firstseen import first_seen, last_seen_lookup
-from comercia.operators.ids import with_batches, with_dense_ids
+from comercia.operators.ids import store_in_ranges, with_batches, with_dense_ids
 from comercia.operators.nesting import collect_ordered
 
 
@@ -16,7 +16,7 @@ def test_dense_ids_match_a_global_rank_with_gaps_and_many_buckets(spark):
     keys = sorted(rnd.sample(range(1, 10_000_000), 3000))
     rows = [(k, p) for k in keys for p in range(rnd.randint(0, 3))]
     df = spark.createDataFrame(rows, "doc_ord bigint, pos int").repartition(7)
-    got = {(r.doc_ord, r.pos): r.rid for r in with_dense_ids(df, ["doc_ord", "pos"], "rid", rows_per_bucket=97).collect()}
+    got = {(r.doc_ord, r.pos): r.rid for r in with_dense_ids(df, ["doc_ord", "pos"], "rid", rows_per_range=97).collect()}
     want = {k: i + 1 for i, k in enumerate(sorted(rows))}
     assert got == want
 
@@ -30,11 +30,23 @@ def test_dense_ids_shortcut_for_consecutive_unique_keys(spark):
 
 def test_dense_ids_do_not_depend_on_partitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") * 3 + 11).alias("k"))
-    a = sorted(with_dense_ids(df.repartition(1), ["k"], "i", rows_per_bucket=100).collect())
-    b = sorted(with_dense_ids(df.repartition(13), ["k"], "i", rows_per_bucket=100).collect())
+    a = sorted(with_dense_ids(df.repartition(1), ["k"], "i", rows_per_range=100).collect())
+    b = sorted(with_dense_ids(df.repartition(13), ["k"], "i", rows_per_range=100).collect())
     assert a == b
 
 
+def test_ranges_stay_even_with_outlying_and_frequent_leading_values(spark):
+    # Half of the rows share one leading value and one row lies far from all others.
+    rows = [(5 if i % 2 else i, i) for i in range(20_000)] + [(1 << 60, 0)]
+    df = spark.createDataFrame(rows, "k long, p long")
+    sizes = [r["count"] for r in store_in_ranges(df, ["k", "p"], 20).groupBy("__range").count().collect()]
+    assert len(sizes) == 20 and sum(sizes) == len(rows) and max(sizes) <= 2 * len(rows) / 20
+    want = {key: i + 1 for i, key in enumerate(sorted(rows))}
+    for parts in (1, 9):
+        ranked = with_dense_ids(df.repartition(parts), ["k", "p"], "i", rows_per_range=1000)
+        assert {(r.k, r.p): r.i for r in ranked.collect()} == want
+
+
 def test_dense_ids_on_empty_single_and_all_null_leading_columns(spark):
     import pytest
 
@@ -43,7 +55,7 @@ def test_dense_ids_on_empty_single_and_all_null_leading_columns(spark):
     one = spark.createDataFrame([(None, 7)], "k long, p long")
     assert [tuple(r) for r in with_dense_ids(one, ["k", "p"], "i").collect()] == [(None, 7, 1)]
     nulls = spark.createDataFrame([(None, p) for p in (30, 10, 20)], "k long, p long")
-    got = sorted(tuple(r) for r in with_dense_ids(nulls, ["k", "p"], "i", rows_per_bucket=2).collect())
+    got = sorted(tuple(r) for r in with_dense_ids(nulls, ["k", "p"], "i", rows_per_range=2).collect())
     assert got == [(None, 10, 1), (None, 20, 2), (None, 30, 3)]
     with pytest.raises(ValueError):
         with_dense_ids(nulls.select("k"), ["k"], "i")
