@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import time
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +36,12 @@ from comercia.sources import exports
 from comercia.sources import loads as L
 from comercia.sources.documents import read_json_documents
 from comercia.sources.tables import read_table, read_tables
+from comercia.sources.versions import commit_batch, committed
 
 SALE_COLLECTION_BATCH = 2000
+# The database whose views show the newest version of each document collection.
+COLLECTIONS = "retail_documents"
+FIRST_BATCH = "first-load"
 
 # Key, text limits and decimal limits of the tables the document route writes.
 NORMALIZED_KEYS: dict[str, list[str]] = {
@@ -81,8 +86,8 @@ def _as_target(df: DataFrame, ddl: str) -> DataFrame:
 def load_relational_tables(spark: SparkSession, tables: dict[str, DataFrame], namespace: str) -> DataFrame:
     """Check keys, links and column limits, then create and fill the eight typed tables.
 
-    Nothing is written if a check finds a violation or a target table exists, and a fill
-    that fails leaves none of the tables.
+    Nothing is written if a check finds a violation or a target table exists. The tables appear
+    when all are filled, and a load that fails leaves none of them.
     Returns (table_name, row_count) of the stored tables.
     """
     L.raise_if_any(
@@ -92,13 +97,8 @@ def load_relational_tables(spark: SparkSession, tables: dict[str, DataFrame], na
             "column limits": quality.check_column_types(tables),
         }
     )
-    L.create_typed_tables(spark, namespace, L.TARGET_DDL)
-    ordered = [(name, _as_target(tables[L.SOURCE_OF[name]], ddl)) for name, ddl in L.TARGET_DDL]
-    try:
-        return L.fill_tables(spark, namespace, ordered)
-    except Exception:
-        L.drop_tables(spark, namespace, L.TARGET_DDL)
-        raise
+    frames = {name: _as_target(tables[L.SOURCE_OF[name]], ddl) for name, ddl in L.TARGET_DDL}
+    return L.load_typed_tables(spark, namespace, L.TARGET_DDL, frames)
 
 
 def document_checks(
@@ -125,23 +125,16 @@ def document_checks(
 def write_normalized(norm: Normalized, out_dir: str) -> DataFrame:
     """Validate, then write the eight tables parents first and the dropped lines.
 
-    Returns (table_name, row_count) read back from the written tables.
+    They appear under ``out_dir`` together, for ``read_committed``. Returns (table_name,
+    row_count) of the written tables.
     """
     L.raise_if_any(document_checks(norm.tables(), norm.unresolved, norm.unreadable_times))
     spark = norm.sale.sparkSession
-    written = list(norm.tables().items()) + [("dropped_lines", norm.dropped_lines)]
-    for name, df in written:
-        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
-    counts = [
-        spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        for name, _ in written
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    if committed(spark, out_dir):
+        raise L.LoadRejected(f"{out_dir} holds tables already")
+    stored = commit_batch(spark, out_dir, FIRST_BATCH, norm.tables() | {"dropped_lines": norm.dropped_lines})
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, df in stored.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def sale_collection(sale_doc: DataFrame, batch: int = SALE_COLLECTION_BATCH) -> DataFrame:
@@ -327,16 +320,12 @@ def normalize_documents_job(spark, root: str) -> DataFrame:
 
 def load_store_collection_job(spark, root: str) -> DataFrame:
     """Replace the store collection with the current store documents."""
-    ns = new_namespace("docs")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}`")
-    return L.replace_collection(read_table(spark, root, "store_doc"), f"`{ns}`.`store_collection`")
+    return L.replace_collection(read_table(spark, root, "store_doc"), f"{COLLECTIONS}.store_collection")
 
 
 def load_sale_collection_job(spark, root: str) -> DataFrame:
     """Replace the sale collection, in batches of 2000 documents."""
-    ns = new_namespace("docs")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}`")
-    return load_sale_collection(read_table(spark, root, "sale_doc"), f"`{ns}`.`sale_collection`")
+    return load_sale_collection(read_table(spark, root, "sale_doc"), f"{COLLECTIONS}.sale_collection")
 
 
 def write_json_documents_job(spark, root: str) -> DataFrame:

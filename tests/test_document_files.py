@@ -13,6 +13,7 @@ from comercia.schema import SALE_DOC_JSON, STORE_DOC_JSON
 from comercia.sources import exports
 from comercia.sources.documents import read_json_documents
 from comercia.sources.tables import read_table
+from comercia.sources.versions import read_committed
 from tests.compare import canon_rows
 
 SMALL_DOC = T.StructType([T.StructField("name", T.StringType()), T.StructField("qty", T.LongType())])
@@ -88,6 +89,6 @@ def test_normalizing_json_files_equals_normalizing_the_tables(spark, small, tmp_
     from_tables = normalize_and_write(spark, stores, sales, str(tmp_path / "b"))
     assert canon_rows(from_files.collect()) == canon_rows(from_tables.collect())
     for (name,) in from_tables.select("table_name").collect():
-        a = spark.read.parquet(str(tmp_path / "a" / name))
-        b = spark.read.parquet(str(tmp_path / "b" / name))
+        a = read_committed(spark, str(tmp_path / "a"), name)
+        b = read_committed(spark, str(tmp_path / "b"), name)
         assert canon_rows(a.collect()) == canon_rows(b.collect()), name
