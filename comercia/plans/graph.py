@@ -6,6 +6,8 @@ and product to category. Walks treat edges as undirected.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,73 +17,58 @@ from comercia.sources.tables import read_table
 COUNTER_CUSTOMER = 1
 
 
-def purchase_graph(sale_header: DataFrame, receipt_line: DataFrame, product_catalog: DataFrame) -> DataFrame:
-    """Distinct typed edges (src_type, src_id, dst_type, dst_id)."""
-    bought = sale_header.where(F.col("customer_id").isNotNull()).select(
-        F.lit("customer").alias("src_type"),
-        F.col("customer_id").alias("src_id"),
-        F.lit("sale").alias("dst_type"),
-        F.col("sale_id").alias("dst_id"),
-    )
-    contains = receipt_line.select(
-        F.lit("sale").alias("src_type"),
-        F.col("sale_id").alias("src_id"),
-        F.lit("product").alias("dst_type"),
-        F.col("product_id").alias("dst_id"),
-    ).where(F.col("dst_id").isNotNull())
-    belongs = product_catalog.where(F.col("category_id").isNotNull()).select(
-        F.lit("product").alias("src_type"),
-        F.col("product_id").alias("src_id"),
-        F.lit("category").alias("dst_type"),
-        F.col("category_id").alias("dst_id"),
-    )
-    return bought.unionByName(contains).unionByName(belongs).distinct()
+# Types of the two ends, and a table of (src_id, dst_id).
+Link = tuple[str, str, DataFrame]
 
 
-def undirected(edges: DataFrame) -> DataFrame:
-    """Each edge in both directions as (a_type, a_id, b_type, b_id)."""
-    fwd = edges.select(
-        F.col("src_type").alias("a_type"),
-        F.col("src_id").alias("a_id"),
-        F.col("dst_type").alias("b_type"),
-        F.col("dst_id").alias("b_id"),
-    )
-    back = edges.select(
-        F.col("dst_type").alias("a_type"),
-        F.col("dst_id").alias("a_id"),
-        F.col("src_type").alias("b_type"),
-        F.col("src_id").alias("b_id"),
-    )
-    return fwd.unionByName(back)
+def purchase_links(sale_header: DataFrame, receipt_line: DataFrame, product_catalog: DataFrame) -> list[Link]:
+    """The three kinds of edges, each read straight from the table that holds it."""
+
+    def pairs(df: DataFrame, src: str, dst: str) -> DataFrame:
+        return df.select(F.col(src).alias("src_id"), F.col(dst).alias("dst_id")).where("src_id is not null and dst_id is not null")
+
+    return [
+        ("customer", "sale", pairs(sale_header, "customer_id", "sale_id")),
+        ("sale", "product", pairs(receipt_line, "sale_id", "product_id")),
+        ("product", "category", pairs(product_catalog, "product_id", "category_id")),
+    ]
+
+
+def purchase_graph(sale_header: DataFrame, receipt_line: DataFrame, product_catalog: DataFrame) -> DataFrame:
+    """Distinct typed edges (src_type, src_id, dst_type, dst_id)."""
+    edges = [
+        pairs.select(F.lit(src).alias("src_type"), "src_id", F.lit(dst).alias("dst_type"), "dst_id")
+        for src, dst, pairs in purchase_links(sale_header, receipt_line, product_catalog)
+    ]
+    return reduce(DataFrame.unionByName, edges).distinct()
 
 
-def k_hop(edges: DataFrame, seeds: DataFrame, k: int) -> DataFrame:
-    """Nodes within ``k`` undirected hops of the seeds, with the fewest hops.
+def k_hop(links: list[Link], seeds: DataFrame, k: int) -> DataFrame:
+    """Nodes within ``k`` undirected hops of the seeds (node_type, node_id), with the fewest hops.
 
-    Breadth-first: each round joins only the newest frontier to the edges, keeps
-    the neighbours not yet visited, and checkpoints the visited set so the plan
-    does not grow with the number of rounds. The edges are checkpointed once, so
-    every round scans them instead of deriving them again.
+    Breadth-first from the newest nodes: a hop reads only the tables that can have edges of
+    their types, and keeps the rows that touch them. Only nodes that are reached for the first
+    time are stored.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = undirected(edges.checkpoint())
-    visited = seeds.select("node_type", "node_id").distinct().withColumn("distance", F.lit(0))
-    visited = visited.checkpoint()
-    frontier = visited
+    ensure_checkpoint_dir(seeds.sparkSession)
+    node = ["node_type", "node_id"]
+    newest = seeds.select(*node).distinct().withColumn("distance", F.lit(0)).checkpoint()
+    visited = newest
     for hop in range(1, k + 1):
-        reached = (
-            frontier.join(
-                links,
-                (frontier["node_type"] == links["a_type"]) & (frontier["node_id"] == links["a_id"]),
-            )
-            .select(F.col("b_type").alias("node_type"), F.col("b_id").alias("node_id"))
-            .distinct()
-        )
-        new = reached.join(visited.select("node_type", "node_id"), ["node_type", "node_id"], "left_anti")
-        frontier = new.withColumn("distance", F.lit(hop)).checkpoint()
-        visited = visited.unionByName(frontier).checkpoint()
-    return visited.select("node_type", "node_id", F.col("distance").cast("int").alias("distance"))
+        types = {r["node_type"] for r in newest.select("node_type").distinct().collect()}
+        reached = []
+        for src, dst, pairs in links:
+            for near, near_id, far, far_id in ((src, "src_id", dst, "dst_id"), (dst, "dst_id", src, "src_id")):
+                if near in types:
+                    start = newest.where(F.col("node_type") == near).select(F.col("node_id").alias(near_id))
+                    touching = pairs.join(start, near_id, "left_semi")
+                    reached.append(touching.select(F.lit(far).alias("node_type"), F.col(far_id).alias("node_id")))
+        if not reached:
+            break
+        fresh = reduce(DataFrame.unionByName, reached).distinct().join(visited.select(*node), node, "left_anti")
+        newest = fresh.withColumn("distance", F.lit(hop)).checkpoint()
+        visited = visited.unionByName(newest)
+    return visited.select(*node, F.col("distance").cast("int").alias("distance"))
 
 
 def customer_category_reach(
@@ -115,9 +102,9 @@ def purchase_graph_job(spark, root: str) -> DataFrame:
 
 def k_hop_job(spark, root: str) -> DataFrame:
     """Nodes within three hops of the counter customer."""
-    edges = purchase_graph(*_t(spark, root))
+    links = purchase_links(*_t(spark, root))
     seed = spark.createDataFrame([("customer", COUNTER_CUSTOMER)], "node_type string, node_id bigint")
-    return k_hop(edges, seed, 3)
+    return k_hop(links, seed, 3)
 
 
 def customer_category_reach_job(spark, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from comercia.schema import SALE_DOC_JSON, STORE_DOC_JSON
 from comercia.sources import exports
-from comercia.sources.documents import read_json_documents
+from comercia.sources.documents import _split_lines, read_json_documents
 from comercia.sources.tables import read_table
 from comercia.sources.versions import read_committed
 from tests.compare import canon_rows
@@ -53,6 +53,21 @@ def test_order_follows_file_path_then_position(spark, tmp_path):
     assert [tuple(r) for r in back.orderBy("doc_ord").collect()] == [(1, "a", 1), (2, "b", 2), (3, "c", 3)]
 
 
+def test_several_tasks_read_one_large_file(spark, tmp_path):
+    # Made-up documents: one file that is cut at many places, with blank lines and both line ends.
+    names = [f"item {i} " + "ñ" * (i % 40) for i in range(3000)]
+    text = "".join(f'{{"name": "{n}", "qty": {i}}}' + ("\r\n \n" if i % 7 == 0 else "\n") for i, n in enumerate(names))
+    (tmp_path / "b.jsonl").write_bytes(text.encode())
+    (tmp_path / "a.jsonl").write_text('{"name": "first", "qty": -1}', encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5k")
+    try:
+        back = read_json_documents(spark, str(tmp_path), SMALL_DOC)
+        assert back.count() == 3001 and _split_lines(spark, str(tmp_path / "b.jsonl")).select("split").distinct().count() > 10
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [tuple(r) for r in back.orderBy("doc_ord").collect()] == [(1, "first", -1), *((i + 2, n, i) for i, n in enumerate(names))]
+
+
 def test_bad_document_keeps_its_place_and_spares_its_neighbours(spark, tmp_path):
     # Deliberately broken JSON, made up for the test.
     (tmp_path / "docs.json").write_text(

@@ -8,7 +8,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from comercia.plans.loads import RECENT_DAYS, sales_by_time_range_job
-from comercia.schema import RELATIONAL
+from comercia.schema import RELATIONAL, sales_by_month_schema
+from comercia.sources.loads import layout_by_month, read_sales_between
 from comercia.sources.tables import read_table
 from tests.compare import canon_rows
 
@@ -53,3 +54,22 @@ def test_default_range_is_the_recent_days_up_to_the_latest_sale(spark, tmp_path)
     raw = [r for r in read_table(spark, root, "sale_header").collect() if r.sale_timestamp is not None]
     want = sorted(r.sale_id for r in raw if start <= r.sale_timestamp < latest)
     assert sorted(r.sale_id for r in got.collect()) == want == [7]
+
+
+def test_a_large_month_is_written_by_several_tasks_and_others_are_skipped(spark, tmp_path):
+    # Made-up sales: nearly all in one month, many of them in one second.
+    busy = F.when(F.col("id") % 3 == 0, F.timestamp_seconds(F.lit(1_706_800_000))).otherwise(F.timestamp_seconds(1_706_800_000 + F.col("id") * 60))
+    time = F.when(F.col("id") < 9_900, busy).otherwise(F.timestamp_seconds(1_690_000_000 + F.col("id") * 3000))
+    headers = spark.range(10_000).select(
+        F.col("id").alias("sale_id"), time.cast("timestamp_ntz").alias("sale_timestamp"), F.lit(1).cast("long").alias("customer_id"),
+        F.lit(1).cast("long").alias("store_id"), F.lit(1).cast("long").alias("employee_id"), F.lit(1).cast("decimal(12,2)").alias("total_amount"),
+    )
+    path = str(tmp_path / "sales")
+    layout_by_month(headers, path, rows_per_task=1000)
+    stored = spark.read.schema(sales_by_month_schema()).parquet(path)
+    files = stored.groupBy("sale_month", F.col("_metadata.file_path").alias("file")).count().collect()
+    assert sum(r["sale_month"] == "2024-02" for r in files) >= 8 and max(r["count"] for r in files) <= 2000
+    part = read_sales_between(spark, path, "2023-08-01 00:00:00", "2023-09-01 00:00:00")
+    assert part.inputFiles() and canon_rows(stored.drop("sale_month").collect()) == canon_rows(headers.collect())
+    read = {r[0] for r in part.select(F.col("_metadata.file_path")).distinct().collect()}
+    assert read == {r["file"] for r in files if r["sale_month"] == "2023-08"}
