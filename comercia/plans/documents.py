@@ -216,9 +216,10 @@ def first_seen_customers(ranked_sales: DataFrame) -> DataFrame:
     )
 
 
-def _keyed_headers(
+def with_store_and_employee(
     headers: DataFrame, store_lookup: DataFrame, employee_lookup: DataFrame
 ) -> DataFrame:
+    """Add ``store_id`` and ``employee_id`` by name; null where a name is unknown."""
     stores = store_lookup.select(F.col("store_name").alias("__sn"), F.col("store_id"))
     emps = employee_lookup.select(
         F.col("first_name").alias("__fn"),
@@ -239,7 +240,7 @@ def resolve_sale_keys(
     headers: DataFrame, store_lookup: DataFrame, employee_lookup: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """The sale table: store by name, employee by name within it, customer by email."""
-    keyed = _keyed_headers(headers, store_lookup, employee_lookup)
+    keyed = with_store_and_employee(headers, store_lookup, employee_lookup)
     cust = customers.select(F.col("email").alias("customer_email"), "customer_id")
     return keyed.join(cust, "customer_email", "left").select(
         "sale_id",
@@ -263,7 +264,7 @@ def unresolved_sales(
         (F.col("customer").isNull() | F.col("customer.email").isNull()).alias("__no_cust"),
         F.col("lines").isNull().alias("__no_lines"),
     )
-    keyed = _keyed_headers(headers, store_lookup, employee_lookup)
+    keyed = with_store_and_employee(headers, store_lookup, employee_lookup)
     reasons = F.array(
         F.when(F.col("__no_cust"), F.lit("missing_customer")),
         F.when(F.col("__no_lines"), F.lit("missing_lines")),

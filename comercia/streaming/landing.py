@@ -10,24 +10,32 @@ stopped query resumes where it left off, and Spark's state store remembers every
   reasons) to a quarantine table
 * ``start_monthly_sales``  running monthly count and revenue, late rows included
 * ``start_late_documents`` side table of documents landing over a day late
-* ``start_dedup_documents`` identical document text counted once, first arrival kept
-
-File sinks are exactly-once through their own commit log. The two aggregating
-queries write each micro-batch's updated groups, tagged with the batch id, to an
-append-only changes table; the current result is the newest row per group
-(``latest_per_key``). A replayed batch re-appends identical rows, so the result
-does not change.
+* ``start_dedup_documents`` identical document text passed on once, first arrival kept
+* ``start_normalize_sales`` sale lines with store, employee and product ids
+
+File sinks are exactly-once through their own commit log. The monthly totals write each
+micro-batch's updated groups, tagged with the batch id, to an append-only changes table;
+the current result is the newest row per group (``latest_per_key``), which a replayed batch
+does not change. The last two queries fill several tables, to which a micro-batch is added
+whole and once (``comercia.sources.versions``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from comercia.functions.timestamps import month_of
+from comercia.operators.ids import renumber_within
+from comercia.plans.documents import normalize_catalog, with_store_and_employee
 from comercia.plans.landing import ACCEPTED_COLUMNS, classify_landed
-from comercia.schema import SALE_DOC_TEXT
+from comercia.schema import SALE_DOC_JSON, SALE_DOC_TEXT
+from comercia.sources.versions import commit_batch, read_committed
 
 LATE_AFTER_SECONDS = 86_400
 
@@ -142,34 +150,118 @@ def start_late_documents(
     return _run(late.writeStream.format("parquet"), checkpoint_dir, available_now).start(side_dir)
 
 
+LOCATION = "doc_key string, arrived_at timestamp_ntz, file_name string, line_no int"
+
+
+def _first_sight(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The first location of this micro-batch, the number of its locations, and whether the document is new."""
+    rows = pd.concat(parts).sort_values(["arrived_at", "file_name", "line_no"])
+    yield rows.head(1).assign(copies=len(rows), is_new=not state.exists)
+    state.update((True,))
+
+
 def start_dedup_documents(
     spark: SparkSession,
     landing_dir: str,
-    changes_dir: str,
+    out_dir: str,
     checkpoint_dir: str,
     *,
     files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Count identical document texts once, keeping the first arrival's location.
+    """Pass each distinct document text on once, from the first place where it arrived.
 
-    Documents are grouped by the SHA-256 of their exact text; the state keeps the
-    first (arrived_at, file_name, line_no) and the number of locations.
+    Fills two tables under ``out_dir``: ``documents`` receives each document in the micro-batch
+    that first holds it, and never again; ``copies`` receives how many locations of it each
+    micro-batch had. The state remembers one flag per SHA-256 of a text. Files that are landed
+    late, after one with a copy, don't change which place counts as the first.
     """
     accepted = _accepted(landed_stream(spark, landing_dir, files_per_trigger))
-    first = F.struct("arrived_at", "file_name", "line_no")
-    docs = (
-        accepted.select(F.sha2(F.col("value"), 256).alias("doc_key"), first.alias("loc"))
+    seen = (
+        accepted.select(F.sha2("value", 256).alias("doc_key"), "arrived_at", "file_name", "line_no")
         .groupBy("doc_key")
-        .agg(F.min("loc").alias("first"), F.count(F.lit(1)).alias("copies"))
+        .applyInPandasWithState(
+            _first_sight, f"{LOCATION}, copies long, is_new boolean", "known boolean", "update", GroupStateTimeout.NoTimeout
+        )
     )
-    writer = docs.writeStream.outputMode("update").foreachBatch(_append_changes(changes_dir))
-    return _run(writer, checkpoint_dir, available_now).start()
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        documents = batch.where("is_new").drop("copies", "is_new")
+        tables = {"documents": documents, "copies": batch.select("doc_key", "copies")}
+        commit_batch(batch.sparkSession, out_dir, f"batch-{batch_id}", tables)
+        batch.unpersist()
+
+    return _run(seen.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir, available_now).start()
+
+
+def dedup_documents_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """First location and number of locations, so far, of every distinct document."""
+    copies = read_committed(spark, out_dir, "copies").groupBy("doc_key").agg(F.sum("copies").alias("copies"))
+    return read_committed(spark, out_dir, "documents").join(copies, "doc_key").select("file_name", "line_no", "copies")
 
-def dedup_documents_result(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """The current first location and copy count of every distinct document."""
-    latest = latest_per_key(spark.read.parquet(changes_dir), ["doc_key"])
-    return latest.select(
-        F.col("first.file_name").alias("file_name"), F.col("first.line_no").alias("line_no"), "copies"
+
+def normalize_landed(classified: DataFrame, lookups: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Resolve landed sales against the catalog; ``classified`` has one row per location.
+
+    Returns three tables. ``sale_lines`` has the lines of known products, numbered from 1 in each
+    document. ``dropped_lines`` has the others of the same documents. ``quarantine`` has the
+    documents that gave no line at all, with the reasons: those that were rejected, and those
+    whose store, or employee in that store, is unknown.
+    """
+    place = ["file_name", "line_no"]
+    keyed = with_store_and_employee(classified, lookups["stores"], lookups["employees"])
+    unknown = F.when(F.col("store_id").isNull(), "unknown_store").when(F.col("employee_id").isNull(), "unknown_employee")
+    reasons = F.when(~F.col("accepted"), F.col("problems")).otherwise(F.array_compact(F.array(unknown)))
+    judged = keyed.withColumn("reasons", reasons)
+    lines = (
+        judged.where(F.size("reasons") == 0)
+        .select(*place, "store_id", "employee_id", F.posexplode(F.from_json("value", SALE_DOC_JSON)["lines"]).alias("pos", "line"))
+        .withColumn("product_name", F.col("line.product.name"))
+        .join(lookups["products"].select(F.col("name").alias("product_name"), "product_id"), "product_name", "left")
     )
+    kept = renumber_within(lines.where("product_id is not null"), place, ["pos"], "line_number")
+    return {
+        "sale_lines": kept.select(
+            *place,
+            F.col("line_number").cast("int").alias("line_number"),
+            *[F.col(c).cast("long").alias(c) for c in ("store_id", "employee_id", "product_id")],
+            "line.quantity",
+            F.col("line.product.price").alias("unit_price"),
+            "line.line_total",
+        ),
+        "dropped_lines": lines.where("product_id is null").select(*place, (F.col("pos") + 1).alias("pos"), "product_name", "line.line_total"),
+        "quarantine": judged.where(F.size("reasons") > 0).select(*place, "arrived_at", "reasons", "value"),
+    }
+
+
+def start_normalize_sales(
+    spark: SparkSession,
+    landing_dir: str,
+    store_doc: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    *,
+    files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Add the tables of ``normalize_landed`` for all landed files to those under ``out_dir``.
+
+    The three tables get a micro-batch together, and once, whatever stops and repeats occur. The
+    ids are those of a whole load of ``store_doc``; they are worked out once and stored.
+    """
+    catalog = normalize_catalog(store_doc)
+    lookups = commit_batch(
+        spark,
+        out_dir,
+        "catalog",
+        {"stores": catalog.store_lookup, "employees": catalog.employee_lookup, "products": catalog.products.select("name", "product_id")},
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        commit_batch(batch.sparkSession, out_dir, f"batch-{batch_id}", normalize_landed(batch, lookups))
+        batch.unpersist()
+
+    classified = classify_landed(landed_stream(spark, landing_dir, files_per_trigger))
+    return _run(classified.writeStream.foreachBatch(write), checkpoint_dir, available_now).start()
