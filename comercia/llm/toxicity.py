@@ -53,8 +53,8 @@ def sample_labels(labels: DataFrame, toxic_rows: int, ordinary_rows: int) -> Dat
     return parts[0].unionByName(parts[1])
 
 
-def continuation_counts(sample: DataFrame) -> pd.DataFrame:
-    """``word, ordinary, toxic``: distinct words that follow each word, by class. Bounded by the sample."""
+def continuation_counts(sample: DataFrame) -> DataFrame:
+    """``word, ordinary, toxic``: distinct words that follow each word, by class."""
     tokens = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
     pairs = F.transform(F.col("t"), lambda w, i: F.struct(w.alias("word"), F.coalesce(F.get("t", i + 1), F.lit("")).alias("next")))
     return (
@@ -64,40 +64,42 @@ def continuation_counts(sample: DataFrame) -> pd.DataFrame:
         .agg(F.lit(1).alias("one"))
         .groupBy("word")
         .agg(F.count_if(F.col("toxic") == 0).alias("ordinary"), F.count_if(F.col("toxic") == 1).alias("toxic"))
-        .toPandas()
     )
 
 
 def likelihood_ratios(
-    counts: pd.DataFrame, stem: int, margin: float, discount: float = 0.75, shared: float = 4.0, least: int = 3
-) -> tuple[dict[str, float], dict[str, float]]:
+    counts: DataFrame, stem: int, margin: float, discount: float = 0.75, shared: float = 4.0, least: int = 3
+) -> tuple[dict[str, float], dict[str, float]] | None:
     """How much likelier words, and stems of words too rare to judge, are if toxic: log ratios over ``margin``.
 
     Words left out of the first table have the value of their stem, stems left out of
-    the second have none.
+    the second have none. Only what is in the tables reaches the driver. None if a class has no
+    words.
     """
-    counts = counts.assign(stem=counts["word"].str[:stem])
-    classes = ["ordinary", "toxic"]
-    stems = counts.groupby("stem")[classes].sum()
-    total = stems.sum()
-    pool = stems.sum(axis=1)
-    p = {}
-    for c in classes:
-        freed = discount * (stems[c] > 0).sum() / total[c]
-        p[c] = (stems[c] - discount).clip(lower=0) / total[c] + freed * pool / pool.sum()
-    of_stem = np.log(p["toxic"] / p["ordinary"])
-
-    common = counts[counts[classes].sum(axis=1) >= least]
-    inside = common[classes].sum(axis=1) / common["stem"].map(pool)
-    q = {}
-    for c in classes:
-        kept = (common[c] - discount).clip(lower=0)
-        q[c] = (kept + (common[c] - kept + shared) * inside) / (common["stem"].map(stems[c]) + shared)
-    value = common["stem"].map(of_stem) + np.log(q["toxic"] / q["ordinary"])
-    excess = (value - margin).clip(lower=0)
-    matters = (excess > 0) | (common["stem"].map(of_stem) > margin)
-    strong = of_stem[of_stem > margin] - margin
-    return dict(zip(common["word"][matters], excess[matters], strict=True)), strong.to_dict()
+    classes = ("ordinary", "toxic")
+    words = counts.withColumn("stem", F.substring("word", 1, stem))
+    stems = words.groupBy("stem").agg(*[F.sum(c).alias(f"stem_{c}") for c in classes])
+    sums = [F.coalesce(F.sum(f"stem_{c}"), F.lit(0)).alias(c) for c in classes]
+    total = stems.agg(*sums, *[F.count_if(F.col(f"stem_{c}") > 0).alias(f"kinds_{c}") for c in classes]).first()
+    if not (total["ordinary"] and total["toxic"]):
+        return None
+    pool = F.col("stem_ordinary") + F.col("stem_toxic")
+
+    def of_class(c: str) -> Column:
+        freed = discount * total[f"kinds_{c}"] / total[c]
+        return F.greatest(F.col(f"stem_{c}") - discount, F.lit(0.0)) / total[c] + freed * pool / (total["ordinary"] + total["toxic"])
+
+    def inside_stem(c: str) -> Column:
+        kept = F.greatest(F.col(c) - discount, F.lit(0.0))
+        share = (F.col("ordinary") + F.col("toxic")) / pool
+        return (kept + (F.col(c) - kept + shared) * share) / (F.col(f"stem_{c}") + shared)
+
+    stems = stems.withColumn("of_stem", F.ln(of_class("toxic") / of_class("ordinary")))
+    excess = F.greatest(F.col("of_stem") + F.ln(inside_stem("toxic") / inside_stem("ordinary")) - margin, F.lit(0.0))
+    common = words.where(F.col("ordinary") + F.col("toxic") >= least).join(stems, "stem")
+    judged = common.select("word", excess.alias("value"), "of_stem").where((F.col("value") > 0) | (F.col("of_stem") > margin)).toPandas()
+    strong = stems.where(F.col("of_stem") > margin).select("stem", F.col("of_stem") - margin).toPandas()
+    return dict(judged[["word", "value"]].itertuples(index=False, name=None)), dict(strong.itertuples(index=False, name=None))
 
 
 def gather_evidence(docs: DataFrame, tables, stem: int) -> DataFrame:
@@ -143,12 +145,13 @@ def score_toxicity(
     sample = staged(
         docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").where("text is not null"), "toxicity-sample"
     )
-    counts = continuation_counts(sample.where(fold() != CALIBRATION))
-    if not len(counts) or not counts[["ordinary", "toxic"]].sum().all():
+    counts = staged(continuation_counts(sample.where(fold() != CALIBRATION)), "continuation-counts")
+    ratios = likelihood_ratios(counts, stem, margin)
+    if ratios is None:
         return docs.select(
             F.col("doc_id").cast("long"), (fold() == HELD_OUT).alias("held_out"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted")
         )
-    tables = spark.sparkContext.broadcast(likelihood_ratios(counts, stem, margin))
+    tables = spark.sparkContext.broadcast(ratios)
     # In tiny tables the calibration rows may lack a class; then all rows calibrate.
     seen = gather_evidence(sample, tables, stem).join(sample.select("doc_id", "toxic", "stands_for"), "doc_id")
     rows = seen.withColumn("calibrates", fold() == CALIBRATION).drop("doc_id", "held_out").toPandas()
