@@ -19,7 +19,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from comercia.llm.common import read_corpus, staged
 from comercia.llm.components import connected_components
@@ -178,13 +177,11 @@ def in_blocks(rows: DataFrame, key: str, weight: str) -> DataFrame:
 
 def similar_sets(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Links (a, b) between digests of different sets, from the prefixes in ``known``."""
-    by_shingle = Window.partitionBy("shingle")
+    # Equal sets count once, however many rows have them.
+    prefixes = known.groupBy("set", "n", "prefix").agg(F.lit(1).alias("one")).select("set", "n", F.explode("prefix").alias("shingle"))
+    met = prefixes.groupBy("shingle").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
     shared = (
-        known.select("set", "n", F.explode("prefix").alias("shingle"))
-        .withColumns(
-            {"low": F.min("set").over(by_shingle), "high": F.max("set").over(by_shingle), "rows": F.count(F.lit(1)).over(by_shingle)}
-        )
-        .where("low < high")
+        prefixes.join(met, "shingle")
         .groupBy("set", "n")
         .agg(F.sort_array(F.collect_set(F.struct("rows", "shingle"))).alias("ranked"))
         # A similar set shares this many prefix shingles at least, whichever of the two is smaller.
@@ -201,11 +198,11 @@ def similar_sets(docs: DataFrame, known: DataFrame) -> DataFrame:
     postings = groups.select("group", "n", F.size("rarest").alias("weight"), F.posexplode("rarest").alias("place", "shingle"))
     wanted = F.col("place") < F.col("weight") - F.floor(F.col("n") / 16)
     hubs = postings.groupBy("shingle").agg(F.min("group").alias("hub"), F.max("group").alias("last"), F.max(wanted).alias("wanted"))
-    met = staged(
+    meetings = staged(
         postings.join(hubs.where("wanted and hub < last"), "shingle").select("hub", "group", "n", "weight").distinct(), "group-meetings"
     )
     candidates = (
-        in_blocks(met, "group", "weight")
+        in_blocks(meetings, "group", "weight")
         .join(groups.select("group", "prefix"), "group")
         .select("meeting", "group", "n", "prefix")
         .groupBy("meeting")
