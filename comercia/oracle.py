@@ -7,11 +7,15 @@ exactly the rows the Spark job returns. The test suite compares the two.
 
 from __future__ import annotations
 
-from comercia.plans import cube, customers, documents, graph, loads, nesting, recommend, reports
+from comercia.plans import cube, customers, documents, graph, insights, loads, mart, nesting, recommend, reports
 
 ORACLE_SQL: dict[str, str] = {
     "sales_cube": cube.SALES_CUBE_SQL,
     "consolidate_customers": customers.CONSOLIDATE_CUSTOMERS_SQL,
+    "build_sales_mart": mart.BUILD_SALES_MART_SQL,
+    "customer_retention": insights.CUSTOMER_RETENTION_SQL,
+    "stock_days_left": insights.STOCK_DAYS_LEFT_SQL,
+    "product_affinity": insights.PRODUCT_AFFINITY_SQL,
     "monthly_sales": reports.MONTHLY_SALES_SQL,
     "store_monthly_sales": reports.STORE_MONTHLY_SALES_SQL,
     "top_products": reports.TOP_PRODUCTS_SQL,

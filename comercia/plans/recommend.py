@@ -11,7 +11,7 @@ from comercia.sources.tables import read_table
 TOP_K = 5
 
 
-def _sale_products(receipt_line: DataFrame) -> DataFrame:
+def distinct_sale_products(receipt_line: DataFrame) -> DataFrame:
     """Distinct (sale_id, product_id), hash-partitioned on sale_id.
 
     Partitioning on sale_id alone satisfies both the distinct and the self-join
@@ -58,7 +58,7 @@ def recommend_products(sale_header: DataFrame, receipt_line: DataFrame, k: int =
     score(c, p) = sum over q in B(c) of co(p, q), for p not in B(c) and score > 0;
     ties go to the lower product id.
     """
-    sp = _sale_products(receipt_line)
+    sp = distinct_sale_products(receipt_line)
     bought = _baskets(sale_header, sp)
     co = co_purchases(sp)
     scores = (

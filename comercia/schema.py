@@ -55,6 +55,9 @@ RELATIONAL: dict[str, T.StructType] = {
     ),
 }
 
+# What the chain pays for one unit of each product.
+PRODUCT_COST = _struct(("product_id", LONG), ("unit_cost", PRICE))
+
 # Parent-first order of the relational tables.
 RELATIONAL_ORDER = [
     "product_category",
@@ -145,7 +148,7 @@ DOCUMENTS: dict[str, T.StructType] = {
 SALE_DOC_JSON = T.StructType([f for f in SALE_DOC.fields if f.name != "doc_ord"])
 STORE_DOC_JSON = T.StructType([f for f in STORE_DOC.fields if f.name != "doc_ord"])
 
-ALL_TABLES: dict[str, T.StructType] = {**RELATIONAL, **DOCUMENTS}
+ALL_TABLES: dict[str, T.StructType] = {**RELATIONAL, **DOCUMENTS, "product_cost": PRODUCT_COST}
 
 
 def sales_by_month_schema() -> T.StructType:

@@ -9,7 +9,7 @@ import duckdb
 
 VIEWS = [
     "product_category", "product_catalog", "shop", "staff", "shopper", "stock_level",
-    "sale_header", "receipt_line", "store_doc", "sale_doc", "sale_doc_text",
+    "sale_header", "receipt_line", "product_cost", "store_doc", "sale_doc", "sale_doc_text",
 ]
 
 
