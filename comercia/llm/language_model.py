@@ -161,65 +161,89 @@ class PairModel:
 
 
 def _add_by(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, which are sorted, and the sum of the rows of each."""
+    """The distinct keys in order, and the sum of the rows of each."""
+    by_key = np.argsort(keys, kind="stable")
+    keys = keys[by_key]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[starts], np.add.reduceat(rows, starts, axis=0)
+    return keys[starts], np.add.reduceat(rows[by_key], starts, axis=0)
+
+
+class Vectors:
+    """Vectors in learning: what a class has of its own, and what it shares with its family.
+
+    Words seen little stay near what their family has learned. A step touches only the rows of
+    its batch.
+    """
+
+    def __init__(self, values: np.ndarray, family: np.ndarray, still: float = 1e-8):
+        self.own, self.family = values, family
+        self.shared = np.zeros((family.max() + 1, values.shape[1]), np.float32)
+        self.squares = [np.full(self.own.shape, still, np.float32), np.full(self.shared.shape, 1e-12, np.float32)]
+
+    def of(self, classes: np.ndarray) -> np.ndarray:
+        return self.own[classes] + self.shared[self.family[classes]]
+
+    def climb(self, classes: np.ndarray, slopes: np.ndarray, rate: float) -> None:
+        """Take a step for distinct ``classes``, shorter where many have been taken."""
+        families = _add_by(self.family[classes], slopes)
+        for values, squares, (at, slope) in zip((self.own, self.shared), self.squares, ((classes, slopes), families), strict=True):
+            squares[at] += slope * slope
+            values[at] += rate * slope / np.sqrt(squares[at])
 
 
 def descend(
-    model: PairModel, pairs: np.ndarray, seed: int, rate: float, noise: int = 20, drawn: int = 512, batch: int = 100_000, steps: int = 40, still: float = 1e-8
+    model: PairModel, pairs: np.ndarray, seed: int, rate: float, noise: int = 20, drawn: int = 256, batch: int = 10_000, visits: int = 8, steps: int = 100
 ) -> list[np.ndarray]:
-    """New vectors and biases after one pass or more over ``pairs``, rows of before, after and n.
+    """New vectors and biases after ``steps`` or more over all ``pairs``, rows of before, after and n.
 
-    Noise-contrastive estimation tells each pair from ``noise`` words drawn by their frequency.
-    A batch shares its draw; few classes are all taken, each by its frequency.
+    Noise-contrastive estimation tells each pair from ``noise`` words drawn by their frequency,
+    and a batch shares its draw; few words are all taken, each by its frequency. The pairs of a context are spread over ``visits`` batches, so a
+    batch has few contexts to tell from noise, with many pairs each.
     """
-    before, after, n = pairs[:, np.lexsort(pairs[1::-1])]
+    before, after, n = pairs
+    draw = np.random.default_rng(seed)
     # Rare contexts count a little more than their share, or they would hardly be learned.
     weight = (n / np.sqrt(model.before[before] + 50)).astype(np.float32)
-    draw = np.random.default_rng(seed)
-    parts = np.array_split(draw.permutation(len(n)), -(-len(n) // batch))
+    groups = max(1, len(n) // (batch * visits))
+    turn = draw.integers(0, groups, len(model.bias), np.int32)[before] * visits + draw.integers(0, visits, len(n), np.int32)
+    order = np.lexsort((before, turn)).astype(np.int32)
+    bounds = np.searchsorted(turn[order], np.arange(groups * visits + 1))
+    typical = weight.sum() / (groups * visits)
     # The last column of words is their bias; that of contexts stays one.
-    context = np.column_stack([model.context, np.ones(len(model.bias), np.float32)])
-    word = np.column_stack([model.word, model.bias])
-    # Words seen little stay near what their family has learned.
-    families = model.family.max() + 1
-    squares = [np.full(context.shape, still, np.float32), np.full(word.shape, still, np.float32)]
-    shared = [np.full((families, v.shape[1]), 1e-12, np.float32) for v in (context, word)]
-    kin = np.argsort(model.family, kind="stable")
+    context = Vectors(np.column_stack([model.context, np.ones(len(model.bias), np.float32)]), model.family)
+    word = Vectors(np.column_stack([model.word, model.bias]), model.family)
     ends = np.cumsum(model.alone)
-    for step in range(max(steps, len(parts))):
-        at = np.sort(parts[step % len(parts)])
-        b, a, data = before[at], after[at], weight[at] / weight[at].sum()
-        c, w = context[b], word[a]
-        pull = data * (1 - 1 / (1 + noise * np.exp(-np.clip(np.einsum("ij,ij->i", c, w), -30, 30))))
-        contexts, up = _add_by(b, pull[:, None] * w)
-        by_word = np.argsort(a, kind="stable")
-        words, toward = _add_by(a[by_word], (pull[:, None] * c)[by_word])
+    everything = np.arange(len(model.bias))
+    passes = -(-steps // (groups * visits))
+    for step in np.concatenate([draw.permutation(groups * visits) for _ in range(passes)]):
+        at = order[bounds[step] : bounds[step + 1]]
+        if not len(at):
+            continue
+        b, a, data = before[at], after[at], weight[at] / typical
+        starts = np.flatnonzero(np.append(True, b[1:] != b[:-1]))
+        contexts = b[starts]
+        near = context.of(contexts)
+        c, w = np.repeat(near, np.diff(starts, append=len(b)), axis=0), word.of(a)
+        pull = (data * (1 - 1 / (1 + noise * np.exp(-np.clip(np.einsum("ij,ij->i", c, w), -30, 30)))))[:, None]
+        up = np.add.reduceat(pull * w, starts, axis=0)
         if len(ends) <= drawn:
-            others, share = np.arange(len(ends)), model.alone
+            others, share = everything, model.alone
         else:
             others, times = np.unique(np.searchsorted(ends, draw.random(drawn) * ends[-1]), return_counts=True)
             share = times / drawn
-        mass = np.add.reduceat(data, np.searchsorted(b, contexts))
-        c, w = context[contexts], word[others]
-        push = (noise * mass[:, None] * share.astype(np.float32)) / (1 + noise * np.exp(-np.clip(c @ w.T, -30, 30)))
-        up -= push @ w
+        far = word.of(others)
+        push = noise * np.add.reduceat(data, starts)[:, None] * share.astype(np.float32)
+        push /= 1 + noise * np.exp(-np.clip(near @ far.T, -30, 30))
+        up -= push @ far
         up[:, -1] = 0
-        slopes = [np.zeros_like(context), np.zeros_like(word)]
-        slopes[0][contexts] = up
-        slopes[1][words] = toward
-        slopes[1][others] -= push.T @ c
-        for values, g, sums, together in zip((context, word), slopes, squares, shared, strict=True):
-            names, all_of = _add_by(model.family[kin], g[kin])
-            together[names] += all_of * all_of
-            sums += g * g
-            values += rate * (g / np.sqrt(sums) + (all_of / np.sqrt(together[names]))[np.searchsorted(names, model.family)])
+        context.climb(contexts, up, rate)
+        word.climb(*_add_by(np.concatenate([a, others]), np.concatenate([pull * c, -push.T @ near])), rate)
+    context, word = context.of(everything), word.of(everything)
     return [context[:, :-1], word[:, :-1], word[:, -1]]
 
 
 def fit_model(
-    pairs: DataFrame, family: np.ndarray, width: int = 40, rounds: int = 4, rate: float = 0.05, prior: float = 10.0, part: int = 4_000_000
+    pairs: DataFrame, family: np.ndarray, width: int = 40, rounds: int = 2, rate: float = 0.1, prior: float = 10.0, part: int = 4_000_000
 ) -> PairModel:
     """Fit vectors of all classes to ``pairs``, counts of classes ``before`` and ``after``.
 
@@ -239,7 +263,7 @@ def fit_model(
     context, word = (draw.normal(0, 0.1, (family.max() + 1, width)).astype(np.float32)[family] for _ in range(2))
     trust = seen["before"] / np.maximum(seen["before"] + prior, 1)
     model = PairModel(context, word, np.zeros(size, np.float32), alone, seen["before"], trust, np.zeros(size), family)
-    parts = pairs.select("before", "after", "n").coalesce(max(1, -(-rows // part)))
+    parts = pairs.select("before", "after", F.least("n", F.lit(2**31 - 1)).alias("n")).coalesce(max(1, -(-rows // part)))
     height = 4096
 
     def average(found: pa.Table) -> pa.Table:
@@ -268,8 +292,8 @@ def fit_model(
             for batch in batches:
                 if batch.num_rows:
                     some = True
-                    held.append(np.array([c.to_numpy().astype(np.int64) for c in batch.columns]))
-                    if sum(h.shape[1] for h in held) >= 2 * part:
+                    held.append(np.array([c.to_numpy().astype(np.int32) for c in batch.columns]))
+                    if sum(h.shape[1] for h in held) >= part:
                         descend_held()
             if held:
                 descend_held()
