@@ -304,11 +304,11 @@ def fit_model(
                     yield pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), block], ["at", "values"])
 
         kind = "at long, values binary"
-        for row in parts.mapInArrow(learn, kind).groupBy("at").applyInArrow(average, kind).collect():
+        for row in parts.mapInArrow(learn, kind).groupBy("at").applyInArrow(average, kind).toLocalIterator():
             values = np.frombuffer(row["values"], np.float32).reshape(-1, 2 * width + 1)
             at = slice(row["at"], row["at"] + len(values))
             model.context[at], model.word[at], model.bias[at] = values[:, :width], values[:, width:-1], values[:, -1]
-        shared.unpersist()
+        shared.destroy()
 
     shared = spark.sparkContext.broadcast(vars(model))
 
@@ -320,6 +320,7 @@ def fit_model(
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(at, at + len(sums))), pa.array(sums)], ["id", "norm"])
 
     sums = spark.range(0, size, 64, -(-size // 4096)).mapInArrow(add_up, "id long, norm double").toPandas()
+    shared.destroy()
     model.norm[sums["id"]] = sums["norm"]
     return model
 
@@ -373,7 +374,9 @@ def score_texts(docs: DataFrame, frequent: int = 80_000, own: int | None = None,
     words = staged(count_words(train), "word-counts")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("kinds"), F.count_if(F.col("n") >= least).alias("own")).first()
     lexicon = build_lexicon(words, frequent, total["own"] if own is None else own)
-    pairs = staged(count_pairs(train, spark.sparkContext.broadcast(vars(lexicon))), "class-pairs")
+    shared = spark.sparkContext.broadcast(vars(lexicon))
+    pairs = staged(count_pairs(train, shared), "class-pairs")
+    shared.destroy()
     model = fit_model(pairs, lexicon.families)
     ends = int(model.before[lexicon.end])  # as many texts begin as end
     tokens, kinds = total["n"] + ends, total["kinds"] + (ends > 0)
