@@ -427,6 +427,18 @@ def _docs(spark, root):
     return read_table(spark, root, "store_doc"), read_table(spark, root, "sale_doc")
 
 
+def _products(store_doc: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Flattened stock entries, and the products first seen in them."""
+    items = unnest_inventory(rank_store_docs(store_doc))
+    return items, first_seen_products(items, distinct_categories(items))
+
+
+def _lookups(store_doc: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store ids by name, and employee ids by name and store."""
+    ranked = rank_store_docs(store_doc)
+    return last_seen_store_lookup(extract_stores(ranked)), last_seen_employee_lookup(unnest_employees(ranked))
+
+
 def document_monthly_sales_job(spark, root: str) -> DataFrame:
     """Monthly sale count and revenue from the sale documents."""
     return document_monthly_sales(_docs(spark, root)[1])
@@ -464,34 +476,33 @@ def unnest_inventory_job(spark, root: str) -> DataFrame:
 
 def distinct_categories_job(spark, root: str) -> DataFrame:
     """The category table of the document route."""
-    return normalize_catalog(_docs(spark, root)[0]).categories
+    return distinct_categories(unnest_inventory(rank_store_docs(_docs(spark, root)[0])))
 
 
 def first_seen_products_job(spark, root: str) -> DataFrame:
     """The product table of the document route."""
-    return normalize_catalog(_docs(spark, root)[0]).products.drop("category")
+    return _products(_docs(spark, root)[0])[1].drop("category")
 
 
 def resolve_product_category_job(spark, root: str) -> DataFrame:
     """Each first-seen product with its category text and that text's id."""
-    return normalize_catalog(_docs(spark, root)[0]).products.select(
-        "product_id", "name", "category", "category_id"
-    )
+    return _products(_docs(spark, root)[0])[1].select("product_id", "name", "category", "category_id")
 
 
 def resolve_inventory_job(spark, root: str) -> DataFrame:
     """The inventory table of the document route."""
-    return normalize_catalog(_docs(spark, root)[0]).inventory
+    return resolve_inventory(*_products(_docs(spark, root)[0]))
 
 
 def last_seen_store_lookup_job(spark, root: str) -> DataFrame:
     """Store name to store id, the last document winning."""
-    return normalize_catalog(_docs(spark, root)[0]).store_lookup
+    return last_seen_store_lookup(extract_stores(rank_store_docs(_docs(spark, root)[0])))
 
 
 def last_seen_employee_lookup_job(spark, root: str) -> DataFrame:
     """Employee natural key to employee id, the last namesake winning."""
-    return normalize_catalog(_docs(spark, root)[0]).employee_lookup.select(
+    employees = unnest_employees(rank_store_docs(_docs(spark, root)[0]))
+    return last_seen_employee_lookup(employees).select(
         "first_name", "last_name", "store_id", "employee_id"
     )
 
@@ -514,32 +525,32 @@ def first_seen_customers_job(spark, root: str) -> DataFrame:
 def resolve_sale_keys_job(spark, root: str) -> DataFrame:
     """The sale table of the document route."""
     store_doc, sale_doc = _docs(spark, root)
-    return normalize_documents(store_doc, sale_doc).sale
+    ranked = rank_sale_docs(sale_doc)
+    return resolve_sale_keys(extract_sale_headers(ranked), *_lookups(store_doc), first_seen_customers(ranked))
 
 
 def unresolved_sales_job(spark, root: str) -> DataFrame:
     """Sale documents that would abort a strict load, with the reason."""
     store_doc, sale_doc = _docs(spark, root)
-    return normalize_documents(store_doc, sale_doc).unresolved
+    return unresolved_sales(rank_sale_docs(sale_doc), *_lookups(store_doc))
 
 
 def resolve_line_products_job(spark, root: str) -> DataFrame:
     """The sale line table of the document route."""
     store_doc, sale_doc = _docs(spark, root)
-    return normalize_documents(store_doc, sale_doc).saleline
+    return resolve_line_products(unnest_sale_lines(rank_sale_docs(sale_doc)), _products(store_doc)[1])
 
 
 def dropped_lines_job(spark, root: str) -> DataFrame:
     """Sale lines that the document route drops."""
     store_doc, sale_doc = _docs(spark, root)
-    return normalize_documents(store_doc, sale_doc).dropped_lines
+    return dropped_lines(unnest_sale_lines(rank_sale_docs(sale_doc)), _products(store_doc)[1])
 
 
 def renumber_lines_job(spark, root: str) -> DataFrame:
     """Surviving lines of each sale document, renumbered from 1."""
     store_doc, sale_doc = _docs(spark, root)
-    cat = normalize_catalog(store_doc)
-    return renumber_lines(unnest_sale_lines(rank_sale_docs(sale_doc)), cat.products)
+    return renumber_lines(unnest_sale_lines(rank_sale_docs(sale_doc)), _products(store_doc)[1])
 
 
 # ------------------------------------------- reference SQL (DuckDB, for tests)
