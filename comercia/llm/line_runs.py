@@ -109,6 +109,25 @@ def later_copies(docs: DataFrame, min_words: int) -> DataFrame:
     )
 
 
+def _without_ranges(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
+    """Each text without the lines that its ranges cover, and how many those are.
+
+    Ranges may overlap: how many cover a line is a running sum over their ends.
+    """
+    left, removed = [], []
+    for text, first, last in zip(texts, firsts, lasts, strict=True):
+        if text is None:
+            left.append(None)
+            removed.append(0)
+            continue
+        lines = text.split("\n")
+        ends = np.bincount(first, minlength=len(lines) + 1) - np.bincount(last + 1, minlength=len(lines) + 1)
+        gone = np.cumsum(ends)[:-1] > 0
+        left.append("\n".join([line for line, covered in zip(lines, gone.tolist(), strict=True) if not covered]))
+        removed.append(int(gone.sum()))
+    return pd.DataFrame({"text": pd.Series(left, dtype=object), "removed": removed})
+
+
 def remove_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """The rows of ``docs`` with later copies of repeated line runs deleted from ``text``.
 
@@ -121,15 +140,15 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     copies = later_copies(docs, min_words).select(
         F.col("doc_id").alias("__id"), F.col("version").alias("__version"), F.col("copies").alias("__copies")
     )
-    inside = lambda i: F.exists("__copies", lambda c: (c["first"] <= i) & (i <= c["last"]))
-    lines = F.split("text", "\n", -1)
-    kept = F.filter(lines, lambda _, i: ~inside(i))
     joined = docs.join(copies, (F.col("doc_id") == F.col("__id")) & (_version() == F.col("__version")), "left")
     cut = F.col("__copies").isNotNull()
+    left = F.pandas_udf(_without_ranges, "text string, removed int")
+    # Texts without copies don't go through Python.
+    joined = joined.withColumn("__left", left(F.when(cut, F.col("text")), F.col("__copies.first"), F.col("__copies.last")))
     return joined.select(
-        *[(F.when(cut, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`")) for c in docs.columns],
-        F.size(lines).alias("__lines"),
-        F.when(cut, F.size(lines) - F.size(kept)).otherwise(0).alias("__removed"),
+        *[(F.when(cut, F.col("__left.text")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`")) for c in docs.columns],
+        F.size(F.split("text", "\n", -1)).alias("__lines"),
+        F.when(cut, F.col("__left.removed")).otherwise(0).alias("__removed"),
     )
 
 

@@ -1,12 +1,14 @@
-"""Held-out accuracy on made-up prose and junk, and tables without labels."""
+"""Held-out accuracy on made-up prose and junk, fits equal to a plain one, and tables without labels."""
 
 from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from comercia.llm.cotraining import score_quality
+from comercia.llm.logistic import Logistic, fit_by_sums
 
 
 @pytest.fixture(scope="module")
@@ -35,3 +37,19 @@ def test_without_labels_all_are_kept(tables):
     docs, labels = tables
     assert score_quality(docs, labels.where("false")).where("kept").count() == 503
     assert score_quality(docs.where("false"), labels).count() == 0
+
+
+def test_sums_over_a_table_fit_like_all_rows_at_once(spark):
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(400, 3))
+    y = (x @ [1.5, -1.0, 0.2] + draw.logistic(size=400) > 0.3).astype(float)
+    plain = Logistic(x, y)
+    rows = np.column_stack([(x - plain.mean) / plain.scale, np.ones(400), y]).tolist()
+    table = spark.createDataFrame(rows, "a double, b double, c double, one double, y double").repartition(7)
+
+    def examples(batch):
+        columns = np.column_stack([c.to_numpy() for c in batch.columns])
+        return [(columns[:, :4], columns[:, 4], np.ones(len(columns)))]
+
+    (weights,) = fit_by_sums(table, examples, [np.zeros(4)], steps=25, close=1e-9)
+    assert np.allclose(weights, plain.weights, atol=1e-6)

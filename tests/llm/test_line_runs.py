@@ -50,3 +50,10 @@ def test_copies_vanish_and_odd_rows_stay(spark):
     assert got == [(0, long), (1, long), (3, "own words"), (4, "short"), (6, ""), (7, "short")]
     assert drop_repeated_runs(docs).where("text is null").count() == 2
     assert drop_repeated_runs(docs.where("false")).count() == 0
+
+
+def test_very_long_copies_go_too(spark):
+    long = "\n".join(f"{i} {i % 7}" for i in range(60_000))
+    docs = spark.createDataFrame([(1, long), (2, "own\n\n" + long + "\nlast")], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r["__lines"], r["__removed"]) for r in remove_repeated_runs(docs).collect()}
+    assert got == {1: (long, 60_000, 0), 2: ("own\n\nlast", 60_003, 60_000)}
