@@ -55,8 +55,9 @@ def shortest_runs(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.nda
     ends = np.searchsorted(sums, sums[:-1] + min_words)
     starts = np.searchsorted(sums, sums[1:] - min_words, side="right") - 1
     fits, reaches = ends <= len(words), sums[1:] >= min_words
-    runs = np.vstack([np.hstack([first[fits], starts[reaches]]), np.hstack([ends[fits], first[reaches] + 1])])
-    return tuple(np.unique(runs, axis=1)) if runs.size else (runs[0], runs[1])
+    width = len(words) + 1  # start and end as one number, which is quick to sort
+    runs = np.unique(np.concatenate([first[fits] * width + ends[fits], starts[reaches] * width + first[reaches] + 1]))
+    return runs // width, runs % width
 
 
 def _run_lister(min_words: int):
@@ -74,13 +75,10 @@ def _run_lister(min_words: int):
                 names = np.array([xxhash.xxh3_64_intdigest(line.encode()) for _, line, _ in lines], dtype=np.uint64)
                 start, end = shortest_runs(np.array([n for _, _, n in lines]), min_words)
                 run = name_runs(double_names(names), start, end).view(np.int64)
-                found.append(
-                    pd.DataFrame(
-                        {"run": run, "doc_id": doc_id, "version": version, "first": numbers[start], "last": numbers[end - 1]}
-                    )
-                )
+                found.append((run, np.full(len(run), doc_id), np.full(len(run), version), numbers[start], numbers[end - 1]))
             if found:
-                yield pd.concat(found)
+                columns = ("run", "doc_id", "version", "first", "last")
+                yield pd.DataFrame({c: np.concatenate(parts) for c, parts in zip(columns, zip(*found, strict=True), strict=True)})
 
     return list_runs
 
