@@ -106,6 +106,12 @@ def test_merged_customers_keep_stored_rows_and_add_new_emails_once(spark):
     assert rows(merged) == sorted([*stored, (10, "Eva", "Sol", "e@example.com")], key=repr)
 
 
+def test_merged_customers_continue_after_ids_beyond_32_bits(spark):
+    shopper = spark.createDataFrame([(1 << 40, "Old", "Zoe", "z@example.com")], RELATIONAL["shopper"])
+    merged = merge_customer_dimension(shopper, fixtures.sale_docs(spark))
+    assert {r.email: r.customer_id for r in merged.collect()} == {"z@example.com": 1 << 40, "e@example.com": (1 << 40) + 1}
+
+
 def test_merged_customers_replace_the_published_table(spark, tmp_path):
     sales = fixtures.sale_docs(spark)
     for i, stored in enumerate(([(1, "A", "B", "a@example.com")], [(5, "C", "D", None), (6, "E", "F", "z@example.com")])):
