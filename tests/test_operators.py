@@ -82,3 +82,11 @@ def test_collect_ordered_keeps_order_and_nulls(spark):
     df = spark.createDataFrame(rows, "g int, o int, v string")
     got = {r.g: [(x.o, x.v) for x in r.arr] for r in collect_ordered(df, ["g"], ["o"], ["o", "v"], "arr").collect()}
     assert got == {1: [(1, None), (2, "b"), (3, "c")], 2: [(1, "z")]}
+
+
+def test_one_task_ranks_a_bounded_number_of_rows(spark):
+    df = spark.range(500_000).select((F.col("id") * 3).alias("doc_ord"))
+    ranked = with_dense_ids(df, ["doc_ord"], "rid", unique_key=True)
+    sizes = [r["count"] for r in ranked.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 500_000 and max(sizes) < 250_000
+    assert ranked.where("doc_ord <> 3 * (rid - 1)").count() == 0
