@@ -13,11 +13,11 @@ stopped query resumes where it left off, and Spark's state store remembers every
 * ``start_dedup_documents`` identical document text passed on once, first arrival kept
 * ``start_normalize_sales`` sale lines with store, employee and product ids
 
-File sinks are exactly-once through their own commit log. The monthly totals write each
+The file sink is exactly-once through its own commit log. The monthly totals write each
 micro-batch's updated groups, tagged with the batch id, to an append-only changes table;
 the current result is the newest row per group (``latest_per_key``), which a replayed batch
-does not change. The last two queries fill several tables, to which a micro-batch is added
-whole and once (``comercia.sources.versions``).
+does not change. Queries that fill several tables add a micro-batch to all of them whole and
+once (``comercia.sources.versions``).
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from comercia.functions.timestamps import month_of
@@ -38,54 +38,71 @@ from comercia.schema import SALE_DOC_JSON, SALE_DOC_TEXT
 from comercia.sources.versions import commit_batch, read_committed
 
 LATE_AFTER_SECONDS = 86_400
+# Each micro-batch writes a file for every part of the state. A checkpoint keeps its first number.
+STATE_PARTITIONS = 32
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of landed rows, one row per (file_name, line_no) ever seen.
+def landed_stream(
+    spark: SparkSession, landing_dir: str, columns: list[str | Column], files_per_trigger: int | None = None
+) -> DataFrame:
+    """A stream of classified rows, one row per (file_name, line_no) ever seen.
 
+    Each row has its location, ``accepted`` and the given columns of ``classify_landed``.
     ``dropDuplicates`` keeps the seen keys in checkpointed state, so a row is
     passed on once however often its file is delivered, across restarts too.
+
+    Lines are dealt out by location first, so that a few large files keep all tasks busy, and are
+    classified before de-duplication. Filters on ``accepted`` then read its result. Spark would
+    otherwise put the whole classification into the filter and parse each line many times over.
     """
+    place = ["file_name", "line_no"]
     reader = spark.readStream.schema(SALE_DOC_TEXT)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(landing_dir).dropDuplicates(["file_name", "line_no"])
-
-
-def _accepted(stream: DataFrame) -> DataFrame:
-    return classify_landed(stream).where("accepted")
+    classified = classify_landed(reader.parquet(landing_dir).repartition(*place))
+    return classified.select(*place, "accepted", *columns).dropDuplicates(place)
 
 
-def _run(writer, checkpoint: str, available_now: bool):
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, available_now: bool, path: str | None = None
+) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer
+    # A query copies the session's settings when it starts, so the session gets its own back at once.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(before), STATE_PARTITIONS))
+    try:
+        return writer.start(path)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def start_ingest(
     spark: SparkSession,
     landing_dir: str,
-    sink_dir: str,
-    quarantine_dir: str,
+    out_dir: str,
     checkpoint_dir: str,
     *,
     files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> list[StreamingQuery]:
-    """Append accepted rows to ``sink_dir`` and rejected ones to ``quarantine_dir``."""
-    classified = classify_landed(landed_stream(spark, landing_dir, files_per_trigger))
-    accepted = classified.where("accepted").select(*ACCEPTED_COLUMNS)
-    rejected = classified.where(~F.col("accepted")).select(
-        "file_name", "line_no", "arrived_at", F.col("problems").alias("reasons"), "value"
-    )
-    q1 = _run(accepted.writeStream.format("parquet"), f"{checkpoint_dir}/accepted", available_now).start(
-        sink_dir
-    )
-    q2 = _run(rejected.writeStream.format("parquet"), f"{checkpoint_dir}/rejected", available_now).start(
-        quarantine_dir
-    )
-    return [q1, q2]
+) -> StreamingQuery:
+    """Append accepted rows to the table ``accepted`` under ``out_dir``, rejected ones to ``quarantine``."""
+    # Only rejected lines need their text.
+    text = F.when(~F.col("accepted"), F.col("value")).alias("value")
+    columns = ["arrived_at", F.col("problems").alias("reasons"), text, *ACCEPTED_COLUMNS[2:]]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        tables = {
+            "accepted": batch.where("accepted").select(*ACCEPTED_COLUMNS),
+            "quarantine": batch.where("not accepted").select("file_name", "line_no", "arrived_at", "reasons", "value"),
+        }
+        commit_batch(batch.sparkSession, out_dir, f"batch-{batch_id}", tables)
+        batch.unpersist()
+
+    landed = landed_stream(spark, landing_dir, columns, files_per_trigger)
+    return _start(spark, landed.writeStream.foreachBatch(write), checkpoint_dir, available_now)
 
 
 def _append_changes(path: str):
@@ -115,14 +132,15 @@ def start_monthly_sales(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Running monthly count and exact revenue of accepted rows; nothing is dropped as late."""
-    accepted = _accepted(landed_stream(spark, landing_dir, files_per_trigger))
+    landed = landed_stream(spark, landing_dir, ["sale_timestamp", "total_amount"], files_per_trigger)
     monthly = (
-        accepted.select(month_of(F.col("sale_timestamp")).alias("month"), "total_amount")
+        landed.where("accepted")
+        .select(month_of(F.col("sale_timestamp")).alias("month"), "total_amount")
         .groupBy("month")
         .agg(F.count(F.lit(1)).alias("sale_count"), F.sum("total_amount").alias("revenue"))
     )
     writer = monthly.writeStream.outputMode("update").foreachBatch(_append_changes(changes_dir))
-    return _run(writer, checkpoint_dir, available_now).start()
+    return _start(spark, writer, checkpoint_dir, available_now)
 
 
 def monthly_sales_result(spark: SparkSession, changes_dir: str) -> DataFrame:
@@ -142,12 +160,12 @@ def start_late_documents(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append accepted rows landing more than a day after their sale time to ``side_dir``."""
-    accepted = _accepted(landed_stream(spark, landing_dir, files_per_trigger))
+    landed = landed_stream(spark, landing_dir, ["sale_timestamp", "arrived_at"], files_per_trigger)
     lateness = F.timestamp_diff("SECOND", F.col("sale_timestamp"), F.col("arrived_at"))
-    late = accepted.select(
+    late = landed.where("accepted").select(
         "file_name", "line_no", "sale_timestamp", "arrived_at", lateness.alias("lateness_seconds")
     ).where(F.col("lateness_seconds") > LATE_AFTER_SECONDS)
-    return _run(late.writeStream.format("parquet"), checkpoint_dir, available_now).start(side_dir)
+    return _start(spark, late.writeStream.format("parquet"), checkpoint_dir, available_now, side_dir)
 
 
 LOCATION = "doc_key string, arrived_at timestamp_ntz, file_name string, line_no int"
@@ -176,9 +194,10 @@ def start_dedup_documents(
     micro-batch had. The state remembers one flag per SHA-256 of a text. Files that are landed
     late, after one with a copy, don't change which place counts as the first.
     """
-    accepted = _accepted(landed_stream(spark, landing_dir, files_per_trigger))
+    landed = landed_stream(spark, landing_dir, [F.sha2("value", 256).alias("doc_key"), "arrived_at"], files_per_trigger)
     seen = (
-        accepted.select(F.sha2("value", 256).alias("doc_key"), "arrived_at", "file_name", "line_no")
+        landed.where("accepted")
+        .select("doc_key", "arrived_at", "file_name", "line_no")
         .groupBy("doc_key")
         .applyInPandasWithState(
             _first_sight, f"{LOCATION}, copies long, is_new boolean", "known boolean", "update", GroupStateTimeout.NoTimeout
@@ -192,7 +211,7 @@ def start_dedup_documents(
         commit_batch(batch.sparkSession, out_dir, f"batch-{batch_id}", tables)
         batch.unpersist()
 
-    return _run(seen.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir, available_now).start()
+    return _start(spark, seen.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir, available_now)
 
 
 def dedup_documents_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -263,5 +282,8 @@ def start_normalize_sales(
         commit_batch(batch.sparkSession, out_dir, f"batch-{batch_id}", normalize_landed(batch, lookups))
         batch.unpersist()
 
-    classified = classify_landed(landed_stream(spark, landing_dir, files_per_trigger))
-    return _run(classified.writeStream.foreachBatch(write), checkpoint_dir, available_now).start()
+    columns = [
+        "arrived_at", "value", "problems", "store_name", "employee_first_name", "employee_last_name",
+    ]
+    classified = landed_stream(spark, landing_dir, columns, files_per_trigger)
+    return _start(spark, classified.writeStream.foreachBatch(write), checkpoint_dir, available_now)

@@ -72,3 +72,33 @@ def test_late_documents(spark, tmp_path, replay):
     assert late[("1.jsonl", 2)] == hours(dt.datetime(2024, 2, 1), DAY + dt.timedelta(hours=1))
     # Sold at 8:00:00.25 on the 10th: landed a day and minutes later only by the third file.
     assert set(late) == {("1.jsonl", 1), ("1.jsonl", 2), ("1.jsonl", 4), ("2.jsonl", 1), ("2.jsonl", 2), ("3.jsonl", 1), ("3.jsonl", 2), ("3.jsonl", 3)}
+
+
+def test_landed_files_are_ingested_once(spark, tmp_path, replay):
+    out = str(tmp_path / "out")
+    replay(lambda folder, checkpoint: landing.start_ingest(spark, folder, out, checkpoint))
+    accepted = sorted((r.file_name, r.line_no, r.n_lines) for r in read_committed(spark, out, "accepted").collect())
+    assert [r[:2] for r in accepted] == [(f, i + 1) for f, texts in FILES.items() for i, t in enumerate(texts) if t != "{broken"]
+    assert [(r.file_name, r.line_no, r.reasons, r.value) for r in read_committed(spark, out, "quarantine").collect()] == [("1.jsonl", 3, ["bad_json"], "{broken")]
+
+
+def test_lines_are_not_parsed_again_by_filters(spark, tmp_path, capsys):
+    land(spark, str(tmp_path), "1.jsonl")
+    landing.landed_stream(spark, str(tmp_path), ["sale_timestamp"]).where("accepted").explain(True)
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line]
+    assert filters and not any("parse_json" in line.lower() or "variant" in line.lower() for line in filters)
+
+
+@pytest.mark.parametrize("start", [landing.start_ingest, landing.start_dedup_documents])
+def test_state_has_few_parts(spark, tmp_path, start):
+    land(spark, str(tmp_path / "landing"), "1.jsonl")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        query = start(spark, str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = {operator["numShufflePartitions"] for operator in query.lastProgress["stateOperators"]}
+    assert parts == {landing.STATE_PARTITIONS}
