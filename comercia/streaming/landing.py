@@ -22,13 +22,9 @@ once (``comercia.sources.versions``).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from comercia.functions.timestamps import month_of
 from comercia.operators.ids import renumber_within
@@ -168,16 +164,6 @@ def start_late_documents(
     return _start(spark, late.writeStream.format("parquet"), checkpoint_dir, available_now, side_dir)
 
 
-LOCATION = "doc_key string, arrived_at timestamp_ntz, file_name string, line_no int"
-
-
-def _first_sight(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The first location of this micro-batch, the number of its locations, and whether the document is new."""
-    rows = pd.concat(parts).sort_values(["arrived_at", "file_name", "line_no"])
-    yield rows.head(1).assign(copies=len(rows), is_new=not state.exists)
-    state.update((True,))
-
-
 def start_dedup_documents(
     spark: SparkSession,
     landing_dir: str,
@@ -190,23 +176,27 @@ def start_dedup_documents(
     """Pass each distinct document text on once, from the first place where it arrived.
 
     Fills two tables under ``out_dir``: ``documents`` receives each document in the micro-batch
-    that first holds it, and never again; ``copies`` receives how many locations of it each
-    micro-batch had. The state remembers one flag per SHA-256 of a text. Files that are landed
+    that first holds it, and never again; ``copies`` receives how many locations of it there are
+    so far, whenever that changes. The state has one row per SHA-256 of a text. Files that are landed
     late, after one with a copy, don't change which place counts as the first.
     """
-    landed = landed_stream(spark, landing_dir, [F.sha2("value", 256).alias("doc_key"), "arrived_at"], files_per_trigger)
+    # All rows of a micro-batch have the same current time, also when it is repeated after a stop.
+    columns = [F.sha2("value", 256).alias("doc_key"), "arrived_at", F.current_timestamp().alias("batch_time")]
+    place = F.struct("arrived_at", "file_name", "line_no")
     seen = (
-        landed.where("accepted")
-        .select("doc_key", "arrived_at", "file_name", "line_no")
+        landed_stream(spark, landing_dir, columns, files_per_trigger)
+        .where("accepted")
         .groupBy("doc_key")
-        .applyInPandasWithState(
-            _first_sight, f"{LOCATION}, copies long, is_new boolean", "known boolean", "update", GroupStateTimeout.NoTimeout
+        .agg(
+            F.min(place).alias("place"),
+            F.count(F.lit(1)).alias("copies"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        documents = batch.where("is_new").drop("copies", "is_new")
+        documents = batch.where("is_new").select("doc_key", "place.*")
         tables = {"documents": documents, "copies": batch.select("doc_key", "copies")}
         commit_batch(batch.sparkSession, out_dir, f"batch-{batch_id}", tables)
         batch.unpersist()
@@ -216,7 +206,7 @@ def start_dedup_documents(
 
 def dedup_documents_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """First location and number of locations, so far, of every distinct document."""
-    copies = read_committed(spark, out_dir, "copies").groupBy("doc_key").agg(F.sum("copies").alias("copies"))
+    copies = read_committed(spark, out_dir, "copies").groupBy("doc_key").agg(F.max("copies").alias("copies"))
     return read_committed(spark, out_dir, "documents").join(copies, "doc_key").select("file_name", "line_no", "copies")
 
 
