@@ -28,6 +28,20 @@ def test_dense_ids_shortcut_for_consecutive_unique_keys(spark):
     assert sorted((r.doc_ord, r.rid) for r in out.collect()) == [(k, k - 4) for k in range(5, 105)]
 
 
+def test_unique_keys_with_gaps_are_ranked_without_moving_their_rows(spark):
+    keys = random.Random(3).sample(range(-50_000, 150_000), 4000) + list(range(200_000, 201_000))
+    df = spark.createDataFrame([(k, f"row {k}") for k in keys], "doc_ord long, wide string")
+    out = with_dense_ids(df, ["doc_ord"], "rid", unique_key=True, rows_per_range=100)
+    assert "parquet" not in out._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.doc_ord, r.wide): r.rid for r in out.collect()} == {(k, f"row {k}"): i + 1 for i, k in enumerate(sorted(keys))}
+
+
+def test_keys_that_repeat_or_lie_very_far_apart_still_get_ids_of_their_own(spark):
+    for keys in ([1, 4, 4, 9], [-(1 << 62), 0, 5, 1 << 62]):
+        out = with_dense_ids(spark.createDataFrame([(k,) for k in keys], "k long"), ["k"], "i", unique_key=True, rows_per_range=2)
+        assert sorted(tuple(r) for r in out.collect()) == [(k, i + 1) for i, k in enumerate(keys)]
+
+
 def test_dense_ids_do_not_depend_on_partitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") * 3 + 11).alias("k"))
     a = sorted(with_dense_ids(df.repartition(1), ["k"], "i", rows_per_range=100).collect())
