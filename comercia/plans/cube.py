@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comercia.functions.timestamps import month_of
+from comercia.operators.partitions import dealt_by
 from comercia.sources.tables import read_table
 
 DIMENSIONS = ["month", "store_id", "category_id"]
@@ -23,13 +24,14 @@ def sales_by_category(receipt_line: DataFrame, sale_header: DataFrame, product_c
     ``sale`` is 1 in all rows, and ``marked`` in one row of each sale; both are 0 without a
     sale id. What has no sale, product or value is null.
     """
-    lines = receipt_line.select("sale_id", "product_id", "line_total", "quantity").repartition("sale_id")
+    lines = receipt_line.select("sale_id", "product_id", "line_total", "quantity")
     products = product_catalog.select("product_id", "category_id")
     headers = sale_header.select("sale_id", month_of(F.col("sale_timestamp")).alias("month"), "store_id")
     has_id = F.col("sale_id").isNotNull()
     first = F.row_number().over(Window.partitionBy("sale_id").orderBy("category_id")) == 1
     return (
-        lines.join(products, "product_id", "left")
+        dealt_by(lines, "sale_id", receipt_line.count())
+        .join(products, "product_id", "left")
         .groupBy("sale_id", "category_id")
         .agg(F.sum("line_total").alias("revenue"), F.sum("quantity").alias("units"))
         .join(headers, "sale_id", "left")
