@@ -5,6 +5,14 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from comercia.operators.partitions import dealt_by
+from comercia.plans.loads import sale_collection
+
+
+def test_documents_get_their_batch_where_they_are(spark):
+    docs = spark.range(0, 400, 1, 4).select((F.col("id") * 3).alias("doc_ord"), F.lit("x").alias("timestamp"))
+    out = sale_collection(docs, 100).withColumn("part", F.spark_partition_id()).collect()
+    assert {(r.doc_ord // 300, r.batch) for r in out} == {(i, i) for i in range(4)} and len(out) == 400
+    assert len({r.part for r in out}) == 4
 
 
 def test_large_tables_are_dealt_out_in_parts_of_bounded_size(spark):
