@@ -189,7 +189,7 @@ def write_json_arrays(lines: DataFrame, out_dir: str, docs_per_file: int = ARRAY
     order. A batch holds a bounded number of documents, so gathering it into one
     row is safe at any collection size.
     """
-    batched = with_batches(lines.select("doc_ord", "line"), ["doc_ord"], docs_per_file)
+    batched = with_batches(lines.select("doc_ord", "line"), ["doc_ord"], docs_per_file, unique_key=True)
     grouped = collect_ordered(batched, ["batch"], ["doc_ord"], ["line"], "__lines")
     text = F.concat(
         F.lit("["), F.array_join(F.transform("__lines", lambda x: x["line"]), ",\n"), F.lit("]")
