@@ -1,6 +1,7 @@
 """The sales mart: every receipt line with all that dashboards ask about it, in one wide table.
 
-Each line meets its sale once, by sale id. The other tables are joined by left joins that leave
+Sales get the names of their store and people first, as there are fewer sales than lines. Each line
+then meets its sale once, by sale id. The other tables are joined by left joins that leave
 it to adaptive execution whether a side is small enough to be broadcast. The mart is stored by
 month, so a dashboard that shows some months reads only those.
 """
@@ -26,14 +27,17 @@ COLUMNS = [
 def sales_mart(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per receipt line; what an unknown id would give is null."""
     names = lambda who: [F.col(c).alias(f"{who}_{c}") for c in ("first_name", "last_name")]
-    header = tables["sale_header"].select("sale_id", "sale_timestamp", "store_id", "employee_id", "customer_id")
+    header = (
+        tables["sale_header"]
+        .select("sale_id", "sale_timestamp", "store_id", "employee_id", "customer_id")
+        .join(tables["shop"].select("store_id", F.col("name").alias("store_name")), "store_id", "left")
+        .join(tables["staff"].select("employee_id", *names("employee")), "employee_id", "left")
+        .join(tables["shopper"].select("customer_id", *names("customer")), "customer_id", "left")
+    )
     cost = (F.col("quantity") * F.col("unit_cost")).cast("decimal(22,2)")
     wide = (
         tables["receipt_line"]
         .join(header, "sale_id", "left")
-        .join(tables["shop"].select("store_id", F.col("name").alias("store_name")), "store_id", "left")
-        .join(tables["staff"].select("employee_id", *names("employee")), "employee_id", "left")
-        .join(tables["shopper"].select("customer_id", *names("customer")), "customer_id", "left")
         .join(tables["product_catalog"].select("product_id", F.col("name").alias("product_name"), "category_id"), "product_id", "left")
         .join(tables["product_category"].select("category_id", F.col("name").alias("category_name")), "category_id", "left")
         .join(tables["product_cost"].select("product_id", "unit_cost"), "product_id", "left")

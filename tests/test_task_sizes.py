@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from comercia.operators.partitions import dealt_by
+from comercia.plans import mart
 from comercia.plans.loads import sale_collection
+from comercia.sources.tables import read_table
 
 
 def test_documents_get_their_batch_where_they_are(spark):
@@ -19,3 +23,16 @@ def test_large_tables_are_dealt_out_in_parts_of_bounded_size(spark):
     dealt = dealt_by(spark.range(20_000), "id", 20_000, rows_per_part=500).distinct()
     sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 20_000 and max(sizes) < 1000
+
+
+def test_mart_lines_are_not_moved_for_the_names_of_people(spark, small, capsys):
+    tables = {name: read_table(spark, small, name) for name in mart.TABLES}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mart.sales_mart(tables).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moves = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((\w+)", capsys.readouterr().out)
+    assert {"sale_id", "customer_id"} <= {key for _, key in moves}
+    assert {key for columns, key in moves if "line_total" in columns} == {"sale_id", "product_id", "category_id"}
