build_sales_mart: sort fewer of the wide rows in each task

Symptom: On larger tables the tasks that sort and write the mart spill to disk.
Evidence: A task sorted up to 4,000,000 rows, a size meant for narrow tables. With 22 million receipt lines, 8 cores and 6 GB, the six writing tasks spilled 1208 MB and one held up to 604 MB. On 4.4 million lines one held 789 MB.
Fix: The mart is cut into ranges of about 500,000 rows, so the number of tasks grows with the lines. Months, order and rows stay as they were; a large month has more files.
Effect: at 1 GB of input CPU 1322 -> 1184 s, shuffle 6.66 -> 6.67 GB, spill 3.52 -> 0.00 GB, read 1.74 -> 1.79 GB, longest task 45 -> 24 s, peak JVM execution memory of a task 906 -> 286 MB; at 6 GB of input CPU 6441 -> 6287 s, shuffle 40.06 -> 40.27 GB, spill 19.53 -> 0.00 GB, read 10.26 -> 10.64 GB, longest task 48 -> 26 s, peak JVM execution memory of a task 1208 -> 877 MB; with hot keys, at 1 GB of input CPU 1148 -> 1175 s, shuffle 6.38 -> 6.38 GB, spill 3.34 -> 0.00 GB, read 1.71 -> 1.77 GB, longest task 37 -> 28 s, peak JVM execution memory of a task 906 -> 286 MB.

@@ -3,7 +3,8 @@
 Sales get the names of their store and people first, as there are fewer sales than lines. Each line
 then meets its sale once, by sale id. The other tables are joined by left joins that leave
 it to adaptive execution whether a side is small enough to be broadcast. The mart is stored by
-month, so a dashboard that shows some months reads only those.
+month, so a dashboard that shows some months reads only those. Its rows are several times as wide as
+those of other tables, so each task sorts fewer of them.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comercia.functions.timestamps import month_of
+from comercia.operators.partitions import ROWS_PER_PART
 from comercia.session import new_run_dir
 from comercia.sources.loads import write_layout
 from comercia.sources.tables import read_table
@@ -54,7 +56,8 @@ def sales_mart(tables: dict[str, DataFrame]) -> DataFrame:
 def build_sales_mart(tables: dict[str, DataFrame], path: str) -> DataFrame:
     """Store the mart in one folder per month under ``path`` and return it."""
     mart = sales_mart(tables)
-    write_layout(mart, path, "sale_month", ["sale_timestamp", "sale_id", "line_number"], rows=tables["receipt_line"].count())
+    order = ["sale_timestamp", "sale_id", "line_number"]
+    write_layout(mart, path, "sale_month", order, rows_per_task=ROWS_PER_PART, rows=tables["receipt_line"].count())
     return mart.sparkSession.read.schema(mart.schema).parquet(path).select(*COLUMNS)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from comercia.operators.partitions import dealt_by
 from comercia.plans import mart
 from comercia.plans.loads import sale_collection
+from comercia.schema import ALL_TABLES
 from comercia.sources.tables import read_table
 
 
@@ -36,3 +37,14 @@ def test_mart_lines_are_not_moved_for_the_names_of_people(spark, small, capsys):
     moves = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((\w+)", capsys.readouterr().out)
     assert {"sale_id", "customer_id"} <= {key for _, key in moves}
     assert {key for columns, key in moves if "line_total" in columns} == {"sale_id", "product_id", "category_id"}
+
+
+def test_mart_tasks_sort_a_bounded_number_of_lines(spark, tmp_path):
+    # Made-up lines of a single month: a task writes its part of the month as one file.
+    tables = {name: spark.createDataFrame([], ALL_TABLES[name]) for name in mart.TABLES}
+    columns = {"sale_id": F.col("id"), "line_number": F.lit(1)}
+    lines = spark.range(1_200_000).withColumns(columns).drop("id")
+    tables["receipt_line"] = tables["receipt_line"].unionByName(lines, allowMissingColumns=True)
+    built = mart.build_sales_mart(tables, str(tmp_path / "mart"))
+    sizes = [r["count"] for r in built.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 1_200_000 and max(sizes) < 600_000
