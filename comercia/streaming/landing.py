@@ -31,7 +31,7 @@ from comercia.operators.ids import renumber_within
 from comercia.plans.documents import normalize_catalog, with_store_and_employee
 from comercia.plans.landing import ACCEPTED_COLUMNS, classify_landed
 from comercia.schema import SALE_DOC_JSON, SALE_DOC_TEXT
-from comercia.sources.versions import commit_batch, read_committed
+from comercia.sources.versions import commit_batch, committed, read_committed
 
 LATE_AFTER_SECONDS = 86_400
 # Each micro-batch writes a file for every part of the state. A checkpoint keeps its first number.
@@ -210,24 +210,35 @@ def dedup_documents_result(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_committed(spark, out_dir, "documents").join(copies, "doc_key").select("file_name", "line_no", "copies")
 
 
-def normalize_landed(classified: DataFrame, lookups: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Resolve landed sales against the catalog; ``classified`` has one row per location.
+def resolve_landed(classified: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+    """Landed documents with the ids of their store and employee, and the ``reasons`` that stop them, if any.
 
-    Returns three tables. ``sale_lines`` has the lines of known products, numbered from 1 in each
-    document. ``dropped_lines`` has the others of the same documents. ``quarantine`` has the
-    documents that gave no line at all, with the reasons: those that were rejected, and those
-    whose store, or employee in that store, is unknown.
+    Documents without such reasons have their parsed ``lines``, the others their text.
     """
-    place = ["file_name", "line_no"]
     keyed = with_store_and_employee(classified, lookups["stores"], lookups["employees"])
     unknown = F.when(F.col("store_id").isNull(), "unknown_store").when(F.col("employee_id").isNull(), "unknown_employee")
     reasons = F.when(~F.col("accepted"), F.col("problems")).otherwise(F.array_compact(F.array(unknown)))
-    judged = keyed.withColumn("reasons", reasons)
+    passed = F.size("reasons") == 0
+    return keyed.withColumn("reasons", reasons).select(
+        "file_name",
+        "line_no",
+        "arrived_at",
+        "store_id",
+        "employee_id",
+        "reasons",
+        F.when(passed, F.from_json("value", SALE_DOC_JSON)["lines"]).alias("lines"),
+        F.when(~passed, F.col("value")).alias("value"),
+    )
+
+
+def split_landed(resolved: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+    """The three tables of ``normalize_landed``, from the documents of ``resolve_landed``."""
+    place = ["file_name", "line_no"]
     lines = (
-        judged.where(F.size("reasons") == 0)
-        .select(*place, "store_id", "employee_id", F.posexplode(F.from_json("value", SALE_DOC_JSON)["lines"]).alias("pos", "line"))
+        resolved.where(F.size("reasons") == 0)
+        .select(*place, "store_id", "employee_id", F.posexplode("lines").alias("pos", "line"))
         .withColumn("product_name", F.col("line.product.name"))
-        .join(lookups["products"].select(F.col("name").alias("product_name"), "product_id"), "product_name", "left")
+        .join(products.select(F.col("name").alias("product_name"), "product_id"), "product_name", "left")
     )
     kept = renumber_within(lines.where("product_id is not null"), place, ["pos"], "line_number")
     return {
@@ -240,10 +251,31 @@ def normalize_landed(classified: DataFrame, lookups: dict[str, DataFrame]) -> di
             "line.line_total",
         ),
         "dropped_lines": lines.where("product_id is null").select(*place, (F.col("pos") + 1).alias("pos"), "product_name", "line.line_total"),
-        "quarantine": judged.where(F.size("reasons") > 0).select(*place, "arrived_at", "reasons", "value"),
+        "quarantine": resolved.where(F.size("reasons") > 0).select(*place, "arrived_at", "reasons", "value"),
     }
 
 
+def normalize_landed(classified: DataFrame, lookups: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Resolve landed sales against the catalog; ``classified`` has one row per location.
+
+    Returns three tables. ``sale_lines`` has the lines of known products, numbered from 1 in each
+    document. ``dropped_lines`` has the others of the same documents. ``quarantine`` has the
+    documents that gave no line at all, with the reasons: those that were rejected, and those
+    whose store, or employee in that store, is unknown.
+    """
+    return split_landed(resolve_landed(classified, lookups), lookups["products"])
+
+
+def stored_catalog(spark: SparkSession, store_doc: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Ids of stores, employees and products by name, worked out when a stream first starts and read from then on."""
+    if "catalog" in committed(spark, out_dir):
+        return {name: read_committed(spark, out_dir, name) for name in ("stores", "employees", "products")}
+    catalog = normalize_catalog(store_doc)
+    products = catalog.products.select("name", "product_id")
+    tables = {"stores": catalog.store_lookup, "employees": catalog.employee_lookup, "products": products}
+    return commit_batch(spark, out_dir, "catalog", tables)
+
+
 def start_normalize_sales(
     spark: SparkSession,
     landing_dir: str,
@@ -259,18 +291,13 @@ def start_normalize_sales(
     The three tables get a micro-batch together, and once, whatever stops and repeats occur. The
     ids are those of a whole load of ``store_doc``; they are worked out once and stored.
     """
-    catalog = normalize_catalog(store_doc)
-    lookups = commit_batch(
-        spark,
-        out_dir,
-        "catalog",
-        {"stores": catalog.store_lookup, "employees": catalog.employee_lookup, "products": catalog.products.select("name", "product_id")},
-    )
+    lookups = stored_catalog(spark, store_doc, out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        commit_batch(batch.sparkSession, out_dir, f"batch-{batch_id}", normalize_landed(batch, lookups))
-        batch.unpersist()
+        # All three tables read the resolved documents.
+        resolved = resolve_landed(batch, lookups).persist()
+        commit_batch(batch.sparkSession, out_dir, f"batch-{batch_id}", split_landed(resolved, lookups["products"]))
+        resolved.unpersist()
 
     columns = [
         "arrived_at", "value", "problems", "store_name", "employee_first_name", "employee_last_name",

@@ -64,6 +64,31 @@ def test_sales_are_normalized_once(spark, tmp_path, replay):
     assert all(set(b["tables"]) == {"sale_lines", "dropped_lines", "quarantine"} for n, b in committed(spark, out).items() if n != "catalog")
 
 
+def test_catalog_is_worked_out_once(spark, tmp_path, replay, monkeypatch):
+    work_out, calls = landing.normalize_catalog, []
+    monkeypatch.setattr(landing, "normalize_catalog", lambda docs: calls.append(docs) or work_out(docs))
+    out, stores = str(tmp_path / "out"), fixtures.store_docs(spark)
+    replay(lambda folder, checkpoint: landing.start_normalize_sales(spark, folder, stores, out, checkpoint))
+    assert len(calls) == 1
+
+
+def test_empty_and_null_lines_of_landed_sales(spark):
+    # Made-up documents: one without lines, one with a null line and a nameless product, one without a store.
+    texts = ['{"lines": []}', '{"lines": [null, {"product": {"name": null}}, {"product": {"name": "Taza"}}]}', '{"lines": [null]}']
+    rows = [("1.jsonl", i + 1, DAY, text, True, [], None if i == 2 else "Norte", None, "Paz") for i, text in enumerate(texts)]
+    columns = "file_name string, line_no int, arrived_at timestamp_ntz, value string, accepted boolean, problems array<string>, "
+    names = "store_name string, employee_first_name string, employee_last_name string"
+    lookups = {
+        "stores": spark.createDataFrame([("Norte", 1)], "store_name string, store_id int"),
+        "employees": spark.createDataFrame([(None, "Paz", 1, 7)], "first_name string, last_name string, store_id int, employee_id int"),
+        "products": spark.createDataFrame([("Taza", 3)], "name string, product_id int"),
+    }
+    tables = landing.normalize_landed(spark.createDataFrame(rows, columns + names), lookups)
+    assert [tuple(r)[:6] for r in tables["sale_lines"].collect()] == [("1.jsonl", 2, 1, 1, 7, 3)]
+    assert sorted(tuple(r)[:4] for r in tables["dropped_lines"].collect()) == [("1.jsonl", 2, 1, None), ("1.jsonl", 2, 2, None)]
+    assert [(r.line_no, r.reasons, r.value) for r in tables["quarantine"].collect()] == [(3, ["unknown_store"], texts[2])]
+
+
 def test_late_documents(spark, tmp_path, replay):
     out = str(tmp_path / "out")
     replay(lambda folder, checkpoint: landing.start_late_documents(spark, folder, out, checkpoint))
