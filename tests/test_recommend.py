@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from comercia.plans.recommend import recommend_products, recommend_products_learned
+from comercia.plans.recommend import co_purchases, distinct_sale_products, recommend_products, recommend_products_learned
 
 SHIFT = 1 << 40
 
@@ -38,6 +38,16 @@ def test_scores_are_not_shuffled(spark):
     assert 0 < rows < 150_000  # There are 2,000 * 147 scores.
 
 
+def test_lines_of_a_sale_are_read_once_to_pair_them(spark, capsys):
+    # Made-up lines: a repeated one, sales of one product, lines without a product or a sale.
+    lines = [(1, 5), (1, 3), (1, 3), (1, 9), (2, 3), (2, 5), (3, 5), (4, None), (4, 3), (None, 3), (None, 5)]
+    pairs = co_purchases(distinct_sale_products(spark.createDataFrame(lines, "sale_id long, product_id long")))
+    one_way = {(3, 5, 2), (3, 9, 1), (5, 9, 1)}
+    assert sorted(map(tuple, pairs.collect())) == sorted(one_way | {(p, q, co) for q, p, co in one_way})
+    pairs.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_learned_recommendations_take_ids_beyond_32_bits(spark):
     sales = spark.range(1, 41).select(F.col("id").alias("sale_id"), (F.col("id") % 9 + SHIFT).alias("customer_id"))
     lines = spark.range(160).select(F.expr("1 + id div 4").alias("sale_id"), (F.expr("id * id % 31") + SHIFT).alias("product_id"))
